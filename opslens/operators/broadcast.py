@@ -1,0 +1,24 @@
+"""Broadcast a join side only after checking that it is small.
+
+Dimension tables such as price lists, rate cards and VM offers are small today,
+but nothing stops them from growing. ``broadcast_if_small`` counts at most
+``max_rows + 1`` rows (the scan stops early on a big table) and hints a
+broadcast only when the bound holds; otherwise the join is left to the planner,
+which picks a shuffled sort-merge join and, with adaptive execution, splits
+skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
