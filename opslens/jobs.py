@@ -11,10 +11,9 @@ Run one from the command line with ``python -m opslens <job> <base> [<output>]``
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.plans import cost as cost_plan
 from opslens.plans import rules as rules_plan
 from opslens.sources.catalog import dataset_catalog
 from opslens.sources.tables import TableSet, scratch_path, table_path
@@ -72,3 +71,118 @@ def run_query_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_rule_items(spark: SparkSession, base: str) -> DataFrame:
     return rules_plan.validate_rule_items(_rules(spark, base), dataset_catalog(spark, base))
+
+
+# --- job cost ----------------------------------------------------------------
+
+
+def flatten_usage(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.flatten_usage(TableSet(spark, base)("billing_usage"))
+
+
+def job_compute_usage(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.job_compute_usage(TableSet(spark, base)("billing_usage"))
+
+
+def tagged_original_usage(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.tagged_original_usage(TableSet(spark, base)("billing_usage"))
+
+
+def price_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.price_usage(t("billing_usage"), t("list_prices"))
+
+
+def cost_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.cost_breakdown(t("billing_usage"), t("list_prices"))
+
+
+def run_cost_report(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.run_cost_report(t("billing_usage"), t("list_prices"), t("run_timeline"))
+
+
+def config_cost_comparison(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.config_cost_comparison(t("billing_usage"), t("list_prices"), t("run_timeline"))
+
+
+def usage_statement(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.usage_statement(TableSet(spark, base)("billing_usage"))
+
+
+def rate_card_cost(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.rate_card_cost(TableSet(spark, base)("billing_usage"))
+
+
+def unpriced_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.unpriced_usage(t("billing_usage"), t("list_prices"))
+
+
+def double_priced_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.double_priced_usage(t("billing_usage"), t("list_prices"))
+
+
+def usage_corrections_by_run(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.usage_corrections_by_run(TableSet(spark, base)("billing_usage"))
+
+
+def duplicate_usage_records(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.duplicate_usage_records(TableSet(spark, base)("billing_usage"))
+
+
+def late_usage_records(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.late_usage_records(TableSet(spark, base)("billing_usage"))
+
+
+def job_reliability(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.job_reliability(TableSet(spark, base)("run_timeline"))
+
+
+def cost_per_successful_run(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.cost_per_successful_run(t("billing_usage"), t("list_prices"), t("run_timeline"))
+
+
+def node_type_cost_share(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.node_type_cost_share(t("billing_usage"), t("list_prices"))
+
+
+def run_busy_seconds(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.run_busy_seconds(TableSet(spark, base)("run_timeline"))
+
+
+def run_durations(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.run_durations(TableSet(spark, base)("run_timeline"))
+
+
+def latest_run_state(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.latest_run_state(TableSet(spark, base)("run_timeline"))
+
+
+def top_cost_runs(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.top_cost_runs(t("billing_usage"), t("list_prices"))
+
+
+def daily_cost_by_sku(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.daily_cost_by_sku(t("billing_usage"), t("list_prices"))
+
+
+def job_cost_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.job_cost_by_month(t("billing_usage"), t("list_prices"))
+
+
+def approx_distinct_runs_by_sku_day(spark: SparkSession, base: str) -> DataFrame:
+    return cost_plan.approx_distinct_runs_by_sku_day(TableSet(spark, base)("billing_usage"))
+
+
+def approx_run_cost_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return cost_plan.approx_run_cost_quantiles(t("billing_usage"), t("list_prices"))
