@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opslens.plans import cost as cost_plan
+from opslens.plans import forecast as forecast_plan
 from opslens.plans import rules as rules_plan
+from opslens.plans import schedule as schedule_plan
 from opslens.sources.catalog import dataset_catalog
 from opslens.sources.tables import TableSet, scratch_path, table_path
 
@@ -186,3 +188,54 @@ def approx_distinct_runs_by_sku_day(spark: SparkSession, base: str) -> DataFrame
 def approx_run_cost_quantiles(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
     return cost_plan.approx_run_cost_quantiles(t("billing_usage"), t("list_prices"))
+
+
+# --- run schedules -----------------------------------------------------------
+
+
+def _recent(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.recent_completed_runs(TableSet(spark, base)("batch_runs"))
+
+
+def recent_completed_runs(spark: SparkSession, base: str) -> DataFrame:
+    return _recent(spark, base)
+
+
+def round_to_slot(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.round_to_slot(TableSet(spark, base)("batch_runs"))
+
+
+def usual_start(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.usual_start(_recent(spark, base))
+
+
+def median_duration(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.median_duration(_recent(spark, base))
+
+
+def usual_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.usual_schedule(_recent(spark, base))
+
+
+def usual_schedule_text(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.usual_schedule_text(_recent(spark, base))
+
+
+def format_duration(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.format_duration(TableSet(spark, base)("batch_runs"))
+
+
+def run_schedule_deviation(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.run_schedule_deviation(_recent(spark, base))
+
+
+def long_running_runs(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.long_running_runs(_recent(spark, base))
+
+
+def approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_plan.approx_duration_quantiles(TableSet(spark, base)("batch_runs"))
+
+
+def run_duration_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast_plan.run_duration_forecast(TableSet(spark, base)("batch_runs"))

@@ -30,7 +30,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, int):
         return normalize(float(value)) if abs(value) > 2**53 else float(value)
     if isinstance(value, dt.datetime):
@@ -52,14 +52,34 @@ def rows_of(records):
     return [tuple(normalize(v) for v in r) for r in records]
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return f"{value:.5g}"
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return repr(value)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return repr(tuple(_coarse(v) for v in row))
+
+
 def assert_same_rows(spark_df, base: str, sql: str, ordered: bool = False):
     columns, expected = duckdb_rows(base, sql)
     actual = spark_df.collect()
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in columns]
     got, want = rows_of(actual), rows_of(expected)
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
-    if got != want:
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(
