@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.plans import cost as cost_plan
 from opslens.plans import forecast as forecast_plan
+from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import schedule as schedule_plan
 from opslens.sources.catalog import dataset_catalog
@@ -239,3 +240,54 @@ def approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def run_duration_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast_plan.run_duration_forecast(TableSet(spark, base)("batch_runs"))
+
+
+# --- rule results: reconciliation and trends ---------------------------------
+
+
+def _results(spark: SparkSession, base: str) -> DataFrame:
+    return TableSet(spark, base)("dq_results")
+
+
+def side_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.side_row_counts(_results(spark, base))
+
+
+def align_rule_results(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.align_rule_results(_results(spark, base))
+
+
+def reconcile_rule_results(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.reconcile_rule_results(_results(spark, base))
+
+
+def cell_diff(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.cell_diff(_results(spark, base))
+
+
+def compare_exact(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.compare_exact(_results(spark, base))
+
+
+def compare_any_column_order(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.compare_any_column_order(_results(spark, base))
+
+
+def unmatched_rows(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.unmatched_rows(_results(spark, base))
+
+
+def multiset_diff(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.multiset_diff(_results(spark, base))
+
+
+def compare_slices(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.compare_slices(_results(spark, base))
+
+
+def dq_rule_trend(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.dq_rule_trend(_results(spark, base))
+
+
+def dq_result_drift(spark: SparkSession, base: str) -> DataFrame:
+    return results_plan.dq_result_drift(_results(spark, base))
