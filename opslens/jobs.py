@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.plans import cost as cost_plan
 from opslens.plans import forecast as forecast_plan
+from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import schedule as schedule_plan
@@ -291,3 +292,38 @@ def dq_rule_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def dq_result_drift(spark: SparkSession, base: str) -> DataFrame:
     return results_plan.dq_result_drift(_results(spark, base))
+
+
+# --- query-log analytics -----------------------------------------------------
+
+
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    return TableSet(spark, base)("query_log")
+
+
+def query_tables(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.query_tables(_log(spark, base))
+
+
+def query_partition_filters(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.query_partition_filters(_log(spark, base))
+
+
+def query_table_aliases(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.query_table_aliases(_log(spark, base))
+
+
+def query_watched_columns(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.query_watched_columns(_log(spark, base))
+
+
+def query_column_lineage(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.query_column_lineage(_log(spark, base), dataset_catalog(spark, base))
+
+
+def table_query_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.table_query_popularity(_log(spark, base))
+
+
+def table_lineage_closure(spark: SparkSession, base: str) -> DataFrame:
+    return querylog_plan.table_lineage_closure(_log(spark, base))
