@@ -12,13 +12,16 @@ Run one from the command line with ``python -m opslens <job> <base> [<output>]``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslens.plans import cost as cost_plan
+from opslens.plans import dependencies as dependencies_plan
 from opslens.plans import forecast as forecast_plan
 from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import schedule as schedule_plan
+from opslens.sources import csv_io
 from opslens.sources.catalog import dataset_catalog
 from opslens.sources.tables import TableSet, scratch_path, table_path
 
@@ -327,3 +330,32 @@ def table_query_popularity(spark: SparkSession, base: str) -> DataFrame:
 
 def table_lineage_closure(spark: SparkSession, base: str) -> DataFrame:
     return querylog_plan.table_lineage_closure(_log(spark, base))
+
+
+# --- dependency manifests ----------------------------------------------------
+
+
+def _inventory(spark: SparkSession, base: str) -> DataFrame:
+    return dependencies_plan.dependency_inventory(TableSet(spark, base)("manifests"))
+
+
+def dependency_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """The inventory, also written as CSV with a header under the shared folder."""
+    inventory = _inventory(spark, base)
+    out = scratch_path(spark, "dependency_inventory")
+    csv_io.write_csv(inventory, out)
+    back = csv_io.read_csv(spark, out, dependencies_plan.INVENTORY_SCHEMA)
+    # CSV cannot tell an empty text from a missing one; a constraint is never missing.
+    return back.withColumn("constraint", F.coalesce("constraint", F.lit("")))
+
+
+def dependency_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return dependencies_plan.dependency_popularity(_inventory(spark, base))
+
+
+def dependency_constraint_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return dependencies_plan.dependency_constraint_conflicts(_inventory(spark, base))
+
+
+def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
+    return dependencies_plan.dependency_closure(_inventory(spark, base))
