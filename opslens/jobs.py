@@ -11,6 +11,8 @@ Run one from the command line with ``python -m opslens <job> <base> [<output>]``
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import schedule as schedule_plan
-from opslens.sources import csv_io
+from opslens.sources import csv_io, files
+from opslens.streaming import events
 from opslens.sources.catalog import dataset_catalog
 from opslens.sources.tables import TableSet, scratch_path, table_path
 
@@ -359,3 +362,80 @@ def dependency_constraint_conflicts(spark: SparkSession, base: str) -> DataFrame
 
 def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
     return dependencies_plan.dependency_closure(_inventory(spark, base))
+
+
+# --- sources and sinks -------------------------------------------------------
+
+LEDGER_PARTITIONS = ["business_date", "business_group_location"]
+
+
+def scan_ledger_partition(spark: SparkSession, base: str) -> DataFrame:
+    """Store the ledger partitioned by date and location, then read one date and location."""
+    ledger = TableSet(spark, base)("ledger_entries")
+    out = scratch_path(spark, "ledger_by_partition")
+    files.write_partitioned(ledger, out, LEDGER_PARTITIONS)
+    part = files.scan_partition(
+        spark, out, ledger.schema, business_date=dt.date(2026, 10, 15), business_group_location="NORTH_HUB"
+    )
+    return part.select("entry_id", "business_date", "business_group_location", "status", "amount")
+
+
+def read_query_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Round-trip ``(query_id, statement_text)`` of the query log through a headed CSV file."""
+    catalog = TableSet(spark, base)("query_log").select("query_id", "statement_text")
+    out = scratch_path(spark, "query_catalog_csv")
+    csv_io.write_csv(catalog, out)
+    return csv_io.read_csv(spark, out, "query_id bigint, statement_text string")
+
+
+# --- message streams ---------------------------------------------------------
+
+
+def _messages_stream(spark: SparkSession, base: str) -> DataFrame:
+    schema = TableSet(spark, base)("messages").schema
+    return events.message_stream(spark, base, schema, glob="messages.parquet")
+
+
+def publish_events(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the first snapshot of rule results as JSON text messages and read them back."""
+    rows = results_plan.snapshot(TableSet(spark, base)("dq_results"), "table1")
+    sink = scratch_path(spark, "published_events")
+    events.publish_events(rows, sink)
+    return events.read_published(spark, sink)
+
+
+def consume_events(spark: SparkSession, base: str) -> DataFrame:
+    """Consume the message stream from the earliest position into a sink; every delivery once."""
+    work = scratch_path(spark, "consume_events")
+    events.run_to_sink(events.decoded(_messages_stream(spark, base)), f"{work}/sink", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/sink")
+
+
+def message_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Consume the message stream keeping one row per partition and offset."""
+    work = scratch_path(spark, "message_dedup_stream")
+    deduped = events.dedup_deliveries(_messages_stream(spark, base)).select(
+        "partition_id", "offset", "enqueued_time", F.col("value").cast("string").alias("body")
+    )
+    events.run_to_sink(deduped, f"{work}/sink", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/sink")
+
+
+def stream_message_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly deliveries, distinct messages and bytes per partition over the message stream."""
+    work = scratch_path(spark, "stream_message_counts")
+    events.write_batches(_messages_stream(spark, base), events.hourly_partials, f"{work}/partials", f"{work}/checkpoint")
+    return events.stream_message_counts(spark, f"{work}/partials")
+
+
+def message_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    return events.message_event_counts(TableSet(spark, base)("messages"))
+
+
+def stream_usage_net_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Net billed quantity per run over the billing ledger read as a stream, records counted once."""
+    schema = TableSet(spark, base)("billing_usage").schema
+    usage = events.message_stream(spark, base, schema, glob="billing_usage.parquet")
+    work = scratch_path(spark, "stream_usage_net_by_run")
+    events.write_updates(events.net_usage_updates(usage), f"{work}/updates", f"{work}/checkpoint")
+    return events.latest_updates(spark, f"{work}/updates", "run_id").select("run_id", "records", "net_qty")
