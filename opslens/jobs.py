@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opslens.plans import cost as cost_plan
 from opslens.plans import dependencies as dependencies_plan
+from opslens.plans import estimates as estimates_plan
 from opslens.plans import forecast as forecast_plan
 from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
@@ -439,3 +440,36 @@ def stream_usage_net_by_run(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "stream_usage_net_by_run")
     events.write_updates(events.net_usage_updates(usage), f"{work}/updates", f"{work}/checkpoint")
     return events.latest_updates(spark, f"{work}/updates", "run_id").select("run_id", "records", "net_qty")
+
+
+# --- cost estimates from run documents ---------------------------------------
+
+
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    return estimates_plan.parse_run_specs(TableSet(spark, base)("run_specs"))
+
+
+def parse_run_specs(spark: SparkSession, base: str) -> DataFrame:
+    return _runs(spark, base)
+
+
+def resolve_vm_price(spark: SparkSession, base: str) -> DataFrame:
+    sizes = _runs(spark, base).select(F.col("node_type").alias("vm_size"))
+    return estimates_plan.resolve_vm_price(sizes, TableSet(spark, base)("vm_offers"))
+
+
+def usage_in_run_window(spark: SparkSession, base: str) -> DataFrame:
+    return estimates_plan.usage_in_run_window(_runs(spark, base), TableSet(spark, base)("billing_usage"))
+
+
+def usage_totals(spark: SparkSession, base: str) -> DataFrame:
+    return estimates_plan.usage_totals(_runs(spark, base), TableSet(spark, base)("billing_usage"))
+
+
+def estimate_run_cost(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return estimates_plan.estimate_run_cost(_runs(spark, base), t("billing_usage"), t("vm_offers"))
+
+
+def spot_savings(spark: SparkSession, base: str) -> DataFrame:
+    return estimates_plan.spot_savings(_runs(spark, base), TableSet(spark, base)("vm_offers"))
