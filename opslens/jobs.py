@@ -23,6 +23,7 @@ from opslens.plans import forecast as forecast_plan
 from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
+from opslens.plans import tables as tables_plan
 from opslens.plans import schedule as schedule_plan
 from opslens.sources import csv_io, files
 from opslens.streaming import events
@@ -473,3 +474,12 @@ def estimate_run_cost(spark: SparkSession, base: str) -> DataFrame:
 
 def spot_savings(spark: SparkSession, base: str) -> DataFrame:
     return estimates_plan.spot_savings(_runs(spark, base), TableSet(spark, base)("vm_offers"))
+
+
+# --- general table operations ------------------------------------------------
+
+
+def grouped_total(spark: SparkSession, base: str) -> DataFrame:
+    """Posted amounts above 100 summed per location: the grouped-sum timing workload."""
+    ledger = TableSet(spark, base)("ledger_entries")
+    return tables_plan.grouped_total(ledger, "business_group_location", "amount", above=100, name="total_amount")
