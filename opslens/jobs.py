@@ -25,6 +25,7 @@ from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import tables as tables_plan
 from opslens.plans import schedule as schedule_plan
+from opslens.plans import scoped as scoped_plan
 from opslens.sources import csv_io, files
 from opslens.streaming import events
 from opslens.sources.catalog import dataset_catalog
@@ -337,6 +338,15 @@ def table_lineage_closure(spark: SparkSession, base: str) -> DataFrame:
     return querylog_plan.table_lineage_closure(_log(spark, base))
 
 
+def run_scoped_queries(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged statement re-run on its own date and location of the ledger; full result rows as JSON."""
+    t = TableSet(spark, base)
+    results, _ = scoped_plan.run_scoped_queries(
+        spark, t("query_log"), {"ledger_entries": t("ledger_entries")}, scratch_path(spark, "run_scoped_queries")
+    )
+    return results
+
+
 # --- dependency manifests ----------------------------------------------------
 
 
