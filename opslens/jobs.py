@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.plans import anomalies as anomalies_plan
 from opslens.plans import cost as cost_plan
 from opslens.plans import dependencies as dependencies_plan
 from opslens.plans import estimates as estimates_plan
@@ -151,6 +152,11 @@ def late_usage_records(spark: SparkSession, base: str) -> DataFrame:
     return cost_plan.late_usage_records(TableSet(spark, base)("billing_usage"))
 
 
+def usage_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Robust z-score of every run's hourly job usage against all hours of its job."""
+    return anomalies_plan.usage_anomaly_scores(TableSet(spark, base)("billing_usage"))
+
+
 def job_reliability(spark: SparkSession, base: str) -> DataFrame:
     return cost_plan.job_reliability(TableSet(spark, base)("run_timeline"))
 
