@@ -20,6 +20,7 @@ from opslens.plans import anomalies as anomalies_plan
 from opslens.plans import cost as cost_plan
 from opslens.plans import dependencies as dependencies_plan
 from opslens.plans import estimates as estimates_plan
+from opslens.plans import failures as failures_plan
 from opslens.plans import forecast as forecast_plan
 from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
@@ -157,6 +158,12 @@ def usage_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return anomalies_plan.usage_anomaly_scores(TableSet(spark, base)("billing_usage"))
 
 
+def run_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Every job run with a learned chance of failure; runs of the last 30 days are held out."""
+    t = TableSet(spark, base)
+    return failures_plan.run_failure_classifier(t("run_timeline"), t("run_specs"))
+
+
 def job_reliability(spark: SparkSession, base: str) -> DataFrame:
     return cost_plan.job_reliability(TableSet(spark, base)("run_timeline"))
 
