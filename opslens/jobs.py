@@ -389,6 +389,13 @@ def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
     return dependencies_plan.dependency_closure(_inventory(spark, base))
 
 
+def dependency_compatibility(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each declared dependency supports Python 3.10, by the requirement its own repository declares."""
+    manifests = TableSet(spark, base)("manifests")
+    packages = dependencies_plan.package_python_requirements(manifests)
+    return dependencies_plan.dependency_compatibility(dependencies_plan.dependency_inventory(manifests), packages)
+
+
 # --- sources and sinks -------------------------------------------------------
 
 LEDGER_PARTITIONS = ["business_date", "business_group_location"]
