@@ -155,7 +155,10 @@ def late_usage_records(spark: SparkSession, base: str) -> DataFrame:
 
 def usage_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     """Robust z-score of every run's hourly job usage against all hours of its job."""
-    return anomalies_plan.usage_anomaly_scores(TableSet(spark, base)("billing_usage"))
+    hourly = anomalies_plan.hourly_run_usage(TableSet(spark, base)("billing_usage"))
+    out = scratch_path(spark, "usage_hourly")
+    hourly.write.mode("overwrite").parquet(out)
+    return anomalies_plan.score_hourly_usage(spark.read.parquet(out))
 
 
 def run_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -476,12 +479,15 @@ def stream_usage_net_by_run(spark: SparkSession, base: str) -> DataFrame:
 # --- cost estimates from run documents ---------------------------------------
 
 
-def _runs(spark: SparkSession, base: str) -> DataFrame:
+def parse_run_specs(spark: SparkSession, base: str) -> DataFrame:
     return estimates_plan.parse_run_specs(TableSet(spark, base)("run_specs"))
 
 
-def parse_run_specs(spark: SparkSession, base: str) -> DataFrame:
-    return _runs(spark, base)
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed run documents, written once: the estimate jobs read them several times, JSON parsing is costly."""
+    out = scratch_path(spark, "parsed_run_specs")
+    parse_run_specs(spark, base).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def resolve_vm_price(spark: SparkSession, base: str) -> DataFrame:

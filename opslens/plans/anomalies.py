@@ -17,7 +17,9 @@ quantities are netted per run and hour (corrections included), both with
 partial aggregation. Job medians come from ``percentile_approx``, a bounded
 sketch merged map-side, so a job holding a large share of all rows never puts
 all its values in one task (an exact median would). The per-job statistics
-have one row per job; they are broadcast after a size check.
+have one row per job; they are broadcast after a size check. The hourly
+table is read three times (median, deviation, scores); a job should write it
+once and score the written table, so the ledger is scanned once.
 """
 
 from __future__ import annotations
@@ -67,7 +69,13 @@ def usage_anomaly_scores(
     usage: DataFrame, threshold: float = DEFAULT_THRESHOLD, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
     """Per run and hour: net quantity, the job's median and spread, the robust z-score and the flag."""
-    hourly = hourly_run_usage(usage)
+    return score_hourly_usage(hourly_run_usage(usage), threshold, accuracy)
+
+
+def score_hourly_usage(
+    hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD, accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """Scores for a table of ``hourly_run_usage``, which is read three times (materialize it first)."""
     profile = job_usage_profile(hourly, accuracy)
     scale = F.coalesce(
         F.nullif(F.col("mad") * F.lit(MAD_TO_SD), F.lit(0.0)),
