@@ -51,6 +51,11 @@ def clock_text(seconds: Column) -> Column:
     return F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"), (s % 60).cast("int"))
 
 
+def add_to_time_of_day(slot: Column, seconds: Column) -> Column:
+    """``HH:MM:SS`` of a time of day (text) plus a duration in seconds, wrapping at midnight."""
+    return clock_text(clock_seconds(slot) + F.floor(seconds))
+
+
 def time_of_day_minutes(ts: Column) -> Column:
     """Minutes since UTC midnight, exact to the microsecond."""
     return F.pmod(F.unix_micros(ts), F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)) / F.lit(60.0 * MICROS_PER_SECOND)

@@ -181,6 +181,21 @@ def latest_run_state(timeline: DataFrame) -> DataFrame:
     return timeline.groupBy(*RUN_KEYS).agg(last_state["result_state"].alias("result_state"))
 
 
+def attach_run_timeline(costs: DataFrame, summary: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
+    """Left equi-join of per-run rows with a per-run timeline summary; NULL keys match nothing."""
+    return costs.join(summary, keys, "left")
+
+
+def run_total_cost(breakdown: DataFrame, value: str = "usage_usd", keys: list[str] = RUN_KEYS) -> DataFrame:
+    """Adds ``total_run_usd``: the run's total repeated on each of its breakdown rows (a few rows per run)."""
+    return breakdown.withColumn("total_run_usd", F.sum(value).over(Window.partitionBy(*keys)))
+
+
+def run_record_count(breakdown: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
+    """Adds ``raw_record_count``: the number of breakdown rows of the run."""
+    return breakdown.withColumn("raw_record_count", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+
+
 def run_cost_report(usage: DataFrame, prices: DataFrame, timeline: DataFrame) -> DataFrame:
     """Cost breakdown per run with the run's start, end, execution seconds, final state and total.
 
@@ -188,11 +203,8 @@ def run_cost_report(usage: DataFrame, prices: DataFrame, timeline: DataFrame) ->
     timeline, and the timeline to one row per run, so the join never fans out.
     """
     breakdown = cost_breakdown(usage, prices)
-    summary = run_timeline_summary(timeline)
-    run_window = Window.partitionBy(*RUN_KEYS)
     return (
-        breakdown.join(summary, RUN_KEYS, "left")
-        .withColumn("total_run_usd", F.sum("usage_usd").over(run_window))
+        run_total_cost(attach_run_timeline(breakdown, run_timeline_summary(timeline)))
         .select(
             *BREAKDOWN_KEYS,
             "run_as",
@@ -234,7 +246,7 @@ def config_cost_comparison(
         timeline.withColumn("config_name", _tag("custom_tags", timeline_tag)), [*RUN_KEYS, "config_name"]
     )
     secs = F.col("execution_duration_seconds")
-    joined = sums.join(timeline_summary, [*RUN_KEYS, "config_name"], "left")
+    joined = run_record_count(attach_run_timeline(sums, timeline_summary, [*RUN_KEYS, "config_name"]))
     return (
         joined.select(
             *keys,
@@ -246,7 +258,7 @@ def config_cost_comparison(
                 F.col("total_usd").cast("double") / (secs / F.lit(3600.0)),
             ).alias("usd_per_hour"),
             "result_state",
-            F.count(F.lit(1)).over(Window.partitionBy(*RUN_KEYS)).alias("raw_record_count"),
+            "raw_record_count",
             secs.alias("_secs"),
         )
         .orderBy(F.col("config_name").asc(), F.col("_secs").asc())

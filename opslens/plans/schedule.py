@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import (
+    add_to_time_of_day,
     clock_seconds,
-    clock_text,
     duration_text,
     elapsed_seconds,
     round_to_slot as slot_of,
@@ -82,11 +82,10 @@ def median_duration(recent: DataFrame) -> DataFrame:
 def usual_schedule(recent: DataFrame) -> DataFrame:
     """Per location: usual start, expected end (start plus median, wrapped at midnight) and median."""
     joined = usual_start(recent).join(median_duration(recent), "location")
-    end_seconds = clock_seconds(F.col("usual_start")) + F.floor(F.col("median_duration_seconds"))
     return joined.select(
         "location",
         F.col("usual_start").alias("start_time"),
-        clock_text(end_seconds).alias("end_time"),
+        add_to_time_of_day(F.col("usual_start"), F.col("median_duration_seconds")).alias("end_time"),
         "median_duration_seconds",
     ).orderBy("start_time", "location")
 
