@@ -375,9 +375,7 @@ def dependency_inventory(spark: SparkSession, base: str) -> DataFrame:
     inventory = _inventory(spark, base)
     out = scratch_path(spark, "dependency_inventory")
     csv_io.write_csv(inventory, out)
-    back = csv_io.read_csv(spark, out, dependencies_plan.INVENTORY_SCHEMA)
-    # CSV cannot tell an empty text from a missing one; a constraint is never missing.
-    return back.withColumn("constraint", F.coalesce("constraint", F.lit("")))
+    return csv_io.read_csv(spark, out, dependencies_plan.INVENTORY_SCHEMA)
 
 
 def dependency_popularity(spark: SparkSession, base: str) -> DataFrame:
