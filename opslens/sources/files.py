@@ -8,9 +8,14 @@ from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder tree ``<by[0]>=v/<by[1]>=w/...``; overwrite replaces only written partitions."""
+    """Write ``df`` as a folder tree ``<by[0]>=v/<by[1]>=w/...``; overwrite replaces only written partitions.
+
+    Rows are rebalanced by the partition columns first, so each folder gets
+    few files; adaptive execution splits a partition value that holds a large
+    share of the rows over several tasks instead of one.
+    """
     (
-        df.repartition(*by)
+        df.hint("rebalance", *by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
