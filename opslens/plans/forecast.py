@@ -6,7 +6,8 @@ medians: per location and start hour of day when that cell has enough training
 runs, else per location, else over all runs. Whether the finer cells help is
 decided on a validation window (the last ``validation_days`` of training): if
 they do not beat the per-location medians there, the per-location medians are
-used. Fitting is a grouped exact median; scoring is a join to the median table.
+used. Fitting is a grouped exact median (rank-based, so a busy location is
+spread over tasks); scoring is a join to the median table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import elapsed_seconds, utc_midnight
+from opslens.operators.quantiles import exact_median
 
 DEFAULT_SPLIT = dt.date(2026, 12, 2)
 
@@ -32,16 +34,15 @@ def _finished(runs: DataFrame) -> DataFrame:
 
 
 def _medians(train: DataFrame, min_cell_runs: int):
-    by_cell = (
-        train.groupBy("location", "start_hour")
-        .agg(F.percentile("duration_seconds", 0.5).alias("cell_median"), F.count(F.lit(1)).alias("cell_runs"))
-        .where(F.col("cell_runs") >= min_cell_runs)
-        .drop("cell_runs")
+    cells = ["location", "start_hour"]
+    big_cells = train.groupBy(*cells).agg(F.count(F.lit(1)).alias("cell_runs")).where(
+        F.col("cell_runs") >= min_cell_runs
     )
-    by_location = train.groupBy("location").agg(F.percentile("duration_seconds", 0.5).alias("location_median"))
+    by_cell = exact_median(train, cells, "duration_seconds", "cell_median").join(big_cells.select(*cells), cells)
+    by_location = exact_median(train, ["location"], "duration_seconds", "location_median")
     # One number: the fallback for locations without training runs.
-    overall = train.agg(F.percentile("duration_seconds", 0.5)).first()[0]
-    return by_cell, by_location, overall
+    overall = exact_median(train, [], "duration_seconds", "m").first()
+    return by_cell, by_location, (overall["m"] if overall else None)
 
 
 def _predict(rows: DataFrame, train: DataFrame, fine: bool, min_cell_runs: int) -> DataFrame:

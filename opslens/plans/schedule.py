@@ -29,6 +29,7 @@ from opslens.functions.clock import (
     time_of_day_text,
     utc_midnight,
 )
+from opslens.operators.quantiles import exact_median
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 DEFAULT_DAYS = 180
@@ -73,10 +74,12 @@ def usual_start(recent: DataFrame) -> DataFrame:
 
 
 def median_duration(recent: DataFrame) -> DataFrame:
-    """Per location: the exact interpolated median duration in seconds."""
-    return recent.groupBy("location").agg(
-        F.percentile("duration_seconds", 0.5).alias("median_duration_seconds")
-    )
+    """Per location: the exact interpolated median duration in seconds.
+
+    Ranked over range partitions (``operators.quantiles``), so a location with a
+    large share of the runs is not held in one task.
+    """
+    return exact_median(recent, ["location"], "duration_seconds", "median_duration_seconds")
 
 
 def usual_schedule(recent: DataFrame) -> DataFrame:
