@@ -276,21 +276,21 @@ def usage_statement(usage: DataFrame, unit: str = "DBU", run_ids: list[str] | No
     if run_ids is not None:
         lines = lines.where(F.col("usage_metadata.job_run_id").isin(run_ids))
     job_type = _tag("custom_tags", "job_type")
-    return (
-        lines.select(
-            F.col("usage_metadata.job_run_id").alias("run_id"),
-            "usage_start_time",
-            "usage_end_time",
-            "sku_name",
-            F.col("usage_quantity").alias("dbu"),
-            F.col("usage_metadata.job_id").alias("job_id"),
-            F.col("usage_metadata.run_name").alias("run_name"),
-            F.when(job_type.isNull() | (job_type == ""), F.lit("N/A")).otherwise(job_type).alias("job_type"),
-            "cloud",
-        )
-        .withColumn("run_total_dbu", F.sum("dbu").over(Window.partitionBy("run_id")))
-        .orderBy("usage_start_time")
-    )
+    statement = lines.select(
+        F.col("usage_metadata.job_run_id").alias("run_id"),
+        "usage_start_time",
+        "usage_end_time",
+        "sku_name",
+        F.col("usage_quantity").alias("dbu"),
+        F.col("usage_metadata.job_id").alias("job_id"),
+        F.col("usage_metadata.run_name").alias("run_name"),
+        F.when(job_type.isNull() | (job_type == ""), F.lit("N/A")).otherwise(job_type).alias("job_type"),
+        "cloud",
+    )
+    # Run totals by a partially aggregated group by, not a window: a run with a large share of
+    # the lines would otherwise be buffered in one task. One row per run comes back by a join.
+    totals = statement.groupBy("run_id").agg(F.sum("dbu").alias("run_total_dbu"))
+    return statement.join(broadcast_if_small(totals), "run_id").orderBy("usage_start_time")
 
 
 # Rate card: USD per unit by the SKU's first word followed by "_JOBS_COMPUTE"; other SKUs pay the default.
