@@ -79,7 +79,8 @@ def with_split(
     return features.withColumn("split", F.when(F.col("run_start_time") > boundary, names[1]).otherwise(names[0]))
 
 
-def failure_pipeline(reg_param: float) -> Pipeline:
+def feature_pipeline() -> Pipeline:
+    """Category indexes, one-hot vectors and the assembled ``features`` column."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORIES
@@ -88,12 +89,11 @@ def failure_pipeline(reg_param: float) -> Pipeline:
         inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + ["log_workers"], outputCol="features")
-    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, assembler])
 
 
-def fit_failure_model(train: DataFrame, reg_param: float) -> PipelineModel:
-    return failure_pipeline(reg_param).fit(train.where(F.col("label").isNotNull()))
+def _regression(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, elasticNetParam=0.0)
 
 
 def _log_loss(probability, label):
@@ -101,23 +101,35 @@ def _log_loss(probability, label):
     return -(label * F.log(p) + (1 - label) * F.log(1 - p))
 
 
-def choose_reg_param(train: DataFrame, validation_days: int, grid: list[float] = REG_PARAM_GRID) -> float:
-    """The strength with the least log loss on the last ``validation_days`` of ``train``."""
-    inner = with_split(train.drop("split"), validation_days, ("fit", "validation")).cache()
+def choose_reg_param(vectors: DataFrame, validation_days: int, grid: list[float] = REG_PARAM_GRID) -> float:
+    """The strength with the least log loss on the last ``validation_days`` of the ``train`` runs.
+
+    ``vectors`` holds the runs with their ``features`` column; only the
+    regression is refit per strength.
+    """
+    train = vectors.where(F.col("split") == "train").drop("split")
+    inner = with_split(train, validation_days, ("fit", "validation"))
     fit = inner.where((F.col("split") == "fit") & F.col("label").isNotNull())
     validation = inner.where((F.col("split") == "validation") & F.col("label").isNotNull())
     if fit.limit(1).count() == 0 or validation.limit(1).count() == 0 or fit.select("label").distinct().count() < 2:
         return max(grid)
     losses = {}
     for reg in grid:
-        scored = score_runs(fit_failure_model(fit, reg), validation)
-        losses[reg] = scored.agg(
-            F.avg(_log_loss(F.col("failure_probability"), F.col("failed").cast("double")))
+        probability = vector_to_array(F.col("probability"))[1]
+        losses[reg] = (
+            _regression(reg).fit(fit).transform(validation).agg(F.avg(_log_loss(probability, F.col("label"))))
         ).first()[0]
-    inner.unpersist()
     return min(grid, key=lambda reg: (losses[reg], -reg))
 
 
+def fit_failure_model(train: DataFrame, reg_param: float) -> PipelineModel:
+    """Feature stages and the regression fitted on the labelled runs of ``train``."""
+    labelled = train.where(F.col("label").isNotNull())
+    features = feature_pipeline().fit(labelled)
+    regression = _regression(reg_param).fit(features.transform(labelled))
+    return PipelineModel(stages=[*features.stages, regression])
+
+
 def score_runs(model: PipelineModel, runs: DataFrame) -> DataFrame:
     scored = model.transform(runs)
     probability = vector_to_array(F.col("probability"))[1]
@@ -140,12 +152,19 @@ def score_runs(model: PipelineModel, runs: DataFrame) -> DataFrame:
 def run_failure_classifier(
     timeline: DataFrame, specs: DataFrame, test_days: int = DEFAULT_TEST_DAYS, reg_param: float | None = None
 ) -> DataFrame:
-    """Every run with its learned failure probability; the model learns from the ``train`` runs only."""
-    runs = with_split(run_features(timeline, specs), test_days).cache()
-    train = runs.where(F.col("split") == "train")
+    """Every run with its learned failure probability; the model learns from the ``train`` runs only.
+
+    The feature stages are fitted once on the labelled ``train`` runs and the
+    feature vectors cached; choosing the strength refits only the regression.
+    """
+    runs = with_split(run_features(timeline, specs), test_days)
+    train_labelled = runs.where((F.col("split") == "train") & F.col("label").isNotNull())
+    features = feature_pipeline().fit(train_labelled)
+    vectors = features.transform(runs).cache()
     if reg_param is None:
-        reg_param = choose_reg_param(train, test_days)
-    return score_runs(fit_failure_model(train, reg_param), runs)
+        reg_param = choose_reg_param(vectors, test_days)
+    regression = _regression(reg_param).fit(vectors.where((F.col("split") == "train") & F.col("label").isNotNull()))
+    return score_runs(PipelineModel(stages=[regression]), vectors)
 
 
 def evaluate(scored: DataFrame, split: str = "test") -> dict:
