@@ -161,6 +161,14 @@ def usage_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return anomalies_plan.score_hourly_usage(spark.read.parquet(out))
 
 
+def run_cost_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Robust z-score of every run's priced job compute cost against all priced runs of its job."""
+    t = TableSet(spark, base)
+    out = scratch_path(spark, "run_costs")
+    cost_plan.run_costs(t("billing_usage"), t("list_prices")).write.mode("overwrite").parquet(out)
+    return anomalies_plan.run_cost_anomalies(spark.read.parquet(out))
+
+
 def run_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Every job run with a learned chance of failure; runs of the last 30 days are held out."""
     t = TableSet(spark, base)

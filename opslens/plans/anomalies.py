@@ -1,4 +1,4 @@
-"""Score each job run's hourly usage against the history of its job.
+"""Score each job run's hourly usage, and each run's cost, against the history of its job.
 
 Every run bills usage hour by hour. An hour is unusual when its net quantity
 is far from what the job usually bills in an hour. The score is a robust
@@ -10,7 +10,9 @@ with the median and the median absolute deviation (MAD) over all hourly
 quantities of the job. When more than half of a job's hours bill exactly the
 median (MAD = 0), the spread falls back to 1.2533 times the mean absolute
 deviation; when that is 0 too, every hour equals the median and scores 0.
-An hour is flagged when ``|z|`` exceeds ``threshold`` (3.5 by default).
+An hour is flagged when ``|z|`` exceeds ``threshold`` (3.5 by default). The
+same score over one priced cost per run (``run_cost_anomalies``) finds runs
+that cost far more or less than their job's usual run.
 
 Plan: redelivered records are removed with a group by record ID, then
 quantities are netted per run and hour (corrections included), both with
@@ -51,18 +53,39 @@ def hourly_run_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def job_usage_profile(hourly: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """``(job_id, hours, median, mad, mean_ad)`` over all hourly quantities of each job."""
-    centre = hourly.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("hours"), F.percentile_approx("quantity", 0.5, accuracy).alias("median")
+def robust_profile(df: DataFrame, keys: list[str], value: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """``(*keys, count, median, mad, mean_ad)`` of ``value`` per group, from mergeable sketches."""
+    centre = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.percentile_approx(value, 0.5, accuracy).alias("median")
     )
-    deviations = hourly.join(broadcast_if_small(centre), "job_id").select(
-        "job_id", F.abs(F.col("quantity") - F.col("median")).alias("_dev")
+    deviations = df.join(broadcast_if_small(centre), keys).select(
+        *keys, F.abs(F.col(value) - F.col("median")).alias("_dev")
     )
-    spread = deviations.groupBy("job_id").agg(
+    spread = deviations.groupBy(*keys).agg(
         F.percentile_approx("_dev", 0.5, accuracy).alias("mad"), F.avg("_dev").alias("mean_ad")
     )
-    return centre.join(spread, "job_id")
+    return centre.join(spread, keys)
+
+
+def robust_z_scores(
+    df: DataFrame, keys: list[str], value: str, threshold: float = DEFAULT_THRESHOLD, accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """``df`` with its group's ``count``, ``median`` and ``mad``, ``robust_z`` and ``is_anomaly``.
+
+    ``df`` is read three times (median, deviation, scores); materialize it first when it is costly.
+    """
+    profile = robust_profile(df, keys, value, accuracy)
+    scale = F.coalesce(
+        F.nullif(F.col("mad") * F.lit(MAD_TO_SD), F.lit(0.0)),
+        F.nullif(F.col("mean_ad") * F.lit(MEAN_AD_TO_SD), F.lit(0.0)),
+    )
+    z = F.when(scale.isNull(), F.lit(0.0)).otherwise((F.col(value) - F.col("median")) / scale)
+    return (
+        df.join(broadcast_if_small(profile), keys)
+        .withColumn("robust_z", z)
+        .withColumn("is_anomaly", F.abs("robust_z") > F.lit(threshold))
+        .drop("mean_ad")
+    )
 
 
 def usage_anomaly_scores(
@@ -76,27 +99,39 @@ def score_hourly_usage(
     hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
     """Scores for a table of ``hourly_run_usage``, which is read three times (materialize it first)."""
-    profile = job_usage_profile(hourly, accuracy)
-    scale = F.coalesce(
-        F.nullif(F.col("mad") * F.lit(MAD_TO_SD), F.lit(0.0)),
-        F.nullif(F.col("mean_ad") * F.lit(MEAN_AD_TO_SD), F.lit(0.0)),
+    return robust_z_scores(hourly, ["job_id"], "quantity", threshold, accuracy).select(
+        "job_id",
+        "run_id",
+        "usage_hour",
+        "quantity",
+        "records",
+        F.col("count").alias("job_hours"),
+        F.col("median").alias("job_median"),
+        F.col("mad").alias("job_mad"),
+        "robust_z",
+        "is_anomaly",
     )
-    z = F.when(scale.isNull(), F.lit(0.0)).otherwise((F.col("quantity") - F.col("median")) / scale)
-    return (
-        hourly.join(broadcast_if_small(profile), "job_id")
-        .withColumn("robust_z", z)
-        .select(
-            "job_id",
-            "run_id",
-            "usage_hour",
-            "quantity",
-            "records",
-            F.col("hours").alias("job_hours"),
-            F.col("median").alias("job_median"),
-            F.col("mad").alias("job_mad"),
-            "robust_z",
-            (F.abs("robust_z") > F.lit(threshold)).alias("is_anomaly"),
-        )
+
+
+def run_cost_anomalies(
+    run_costs: DataFrame, threshold: float = DEFAULT_THRESHOLD, accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """Per priced run: its cost, the usual cost of its job's runs, the robust z-score and the flag.
+
+    ``run_costs`` has one row per run (``workspace_id, job_id, run_id,
+    total_run_usd``); each run is scored against all runs of its job.
+    """
+    costs = run_costs.withColumn("run_usd", F.col("total_run_usd").cast("double"))
+    return robust_z_scores(costs, ["workspace_id", "job_id"], "run_usd", threshold, accuracy).select(
+        "workspace_id",
+        "job_id",
+        "run_id",
+        "run_usd",
+        F.col("count").alias("job_runs"),
+        F.col("median").alias("job_median_usd"),
+        F.col("mad").alias("job_mad_usd"),
+        "robust_z",
+        "is_anomaly",
     )
 
 

@@ -53,3 +53,45 @@ def test_scores_match_brute_force(spark, request, folder):
         assert r["robust_z"] == pytest.approx(z, rel=1e-9, abs=1e-9)
         assert r["is_anomaly"] == (abs(z) > 3.5)
     assert any(r["is_anomaly"] for r in got) or folder == "odd"
+
+
+def test_generic_scores_on_made_up_groups(spark):
+    from opslens.plans import anomalies
+
+    # Made-up values: a large group with one outlier, a group where most values tie (MAD 0),
+    # a constant group and a single-row group.
+    rows = [("big", float(v)) for v in list(range(100)) * 5] + [("big", 10_000.0)]
+    rows += [("ties", 5.0)] * 9 + [("ties", 6.0), ("ties", 50.0)]
+    rows += [("flat", 2.0)] * 4 + [("one", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = anomalies.robust_z_scores(df, ["g"], "v").collect()
+    assert len(got) == len(rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append(r)
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    for g, part in pdf.groupby("g"):
+        median = _lower_median(part["v"].tolist())
+        dev = (part["v"] - median).abs()
+        scale = _lower_median(dev.tolist()) * 1.4826 or dev.mean() * 1.2533
+        for r in by_group[g]:
+            assert r["median"] == median
+            expected = 0.0 if not scale else (r["v"] - median) / scale
+            assert r["robust_z"] == pytest.approx(expected, rel=1e-9, abs=1e-9)
+    flagged = {(r["g"], r["v"]) for r in got if r["is_anomaly"]}
+    assert flagged == {("big", 10_000.0), ("ties", 50.0)}
+
+
+def test_run_cost_anomalies_score_every_priced_run(spark, tiny):
+    from opslens.plans import cost
+
+    usage = spark.read.parquet(f"{tiny}/billing_usage.parquet")
+    prices = spark.read.parquet(f"{tiny}/list_prices.parquet")
+    runs = cost.run_costs(usage, prices).collect()
+    got = {r["run_id"]: r for r in jobs.run_cost_anomalies(spark, tiny).collect()}
+    assert set(got) == {r["run_id"] for r in runs}
+    for r in runs:
+        row = got[r["run_id"]]
+        assert row["run_usd"] == pytest.approx(float(r["total_run_usd"]))
+        if row["job_mad_usd"]:
+            assert row["robust_z"] == pytest.approx((row["run_usd"] - row["job_median_usd"]) / (1.4826 * row["job_mad_usd"]))
