@@ -60,6 +60,26 @@ def dq_rule_counts_by_date(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def dq_rule_counts_incremental(spark: SparkSession, base: str, late_window_days: int = 7) -> DataFrame:
+    """Daily counts kept current incrementally: a full count, then only the dates late postings touched.
+
+    The first pass counts every date as the ledger stood before the last
+    ``late_window_days`` of postings; the refresh recounts just the business
+    dates with rows posted since then and overwrites only those partitions.
+    """
+    ledger = TableSet(spark, base)("ledger_entries")
+    last_posting = ledger.agg(F.max("posted_at")).first()[0]
+    since = last_posting - dt.timedelta(days=late_window_days)
+    out = scratch_path(spark, "dq_rule_counts_incremental")
+    rules = _rules(spark, base)
+    # Rows without a posting time count as already there.
+    before = {"ledger_entries": ledger.where((F.col("posted_at") < F.lit(since)) | F.col("posted_at").isNull())}
+    counts, _ = rules_plan.dq_rule_counts_by_date(spark, rules, base, tables=before)
+    rules_plan.write_daily_counts(counts, out)
+    rules_plan.refresh_daily_counts(spark, rules, base, out, rules_plan.changed_dates(ledger, since))
+    return spark.read.parquet(out).select("business_date", "ID", "Location", "total_count", "dq_count")
+
+
 def expand_rule_templates(spark: SparkSession, base: str) -> DataFrame:
     return rules_plan.expand_rule_templates(_rules(spark, base))
 
