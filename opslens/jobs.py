@@ -382,13 +382,22 @@ def table_lineage_closure(spark: SparkSession, base: str) -> DataFrame:
     return querylog_plan.table_lineage_closure(_log(spark, base))
 
 
-def run_scoped_queries(spark: SparkSession, base: str) -> DataFrame:
-    """Every logged statement re-run on its own date and location of the ledger; full result rows as JSON."""
+def _scoped_runs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     t = TableSet(spark, base)
-    results, _ = scoped_plan.run_scoped_queries(
+    return scoped_plan.run_scoped_queries(
         spark, t("query_log"), {"ledger_entries": t("ledger_entries")}, scratch_path(spark, "run_scoped_queries")
     )
-    return results
+
+
+def run_scoped_queries(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged statement re-run on its own date and location of the ledger; full result rows as JSON."""
+    return _scoped_runs(spark, base)[0]
+
+
+def statement_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and table: logged statements re-run on their own partition that succeed, fail and return rows."""
+    results, statements = _scoped_runs(spark, base)
+    return scoped_plan.statement_outcome_summary(TableSet(spark, base)("query_log"), statements, results)
 
 
 # --- dependency manifests ----------------------------------------------------

@@ -191,3 +191,36 @@ def run_scoped_queries(
         [(qid, day, loc, errors.get(qid)) for qid, day, loc in outcomes], STATEMENT_SCHEMA
     ).write.mode("overwrite").parquet(statements)
     return spark.read.parquet(results), spark.read.parquet(statements)
+
+
+def statement_outcome_summary(log: DataFrame, statements: DataFrame, results: DataFrame) -> DataFrame:
+    """Per user and table read: statements re-run, how many succeeded, failed and returned rows.
+
+    ``statements`` and ``results`` are the two outputs of ``run_scoped_queries``.
+    Result rows are counted per statement first (partial aggregation, so a
+    statement with a huge result costs one row per task), then joined to the
+    statement's user and tables. A statement reading no recognised table is
+    counted under table ``(none)``.
+    """
+    rows = results.where(F.col("error").isNull()).groupBy("query_id").agg(F.count(F.lit(1)).alias("result_rows"))
+    tables = references(log).select("query_id", F.lower("table_name").alias("table_name")).distinct()
+    per_statement = (
+        statements.select("query_id", "error")
+        .join(log.select("query_id", "user_name"), "query_id", "left")
+        .join(tables, "query_id", "left")
+        .join(rows, "query_id", "left")
+        .select(
+            "query_id",
+            "user_name",
+            F.coalesce("table_name", F.lit("(none)")).alias("table_name"),
+            F.col("error").isNull().alias("_ok"),
+            F.coalesce("result_rows", F.lit(0)).alias("result_rows"),
+        )
+    )
+    return per_statement.groupBy("user_name", "table_name").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_if("_ok").alias("succeeded"),
+        F.count_if(~F.col("_ok")).alias("failed"),
+        F.count_if(F.col("_ok") & (F.col("result_rows") > 0)).alias("with_rows"),
+        F.sum("result_rows").cast("bigint").alias("result_rows"),
+    )

@@ -73,3 +73,34 @@ def test_statements_run_on_their_own_partition(spark, tiny):
     assert 9 not in by_query
     scopes = {(r["query_id"], r["scope_date"], r["scope_location"]) for r in rows if r["query_id"] == 3}
     assert scopes == {(3, busiest["business_date"], None)}
+
+
+def test_outcome_summary_counts_each_statement_once_per_table(spark):
+    # Made-up log: two users, a statement reading two tables, a failing one and an empty result.
+    ledger = spark.createDataFrame(
+        [(1, "2026-10-15", "NORTH"), (2, "2026-10-15", "NORTH"), (3, "2026-10-16", "SOUTH")],
+        "entry_id bigint, business_date string, business_group_location string",
+    ).withColumn("business_date", F.to_date("business_date"))
+    log = spark.createDataFrame(
+        [
+            (1, "ann", "SELECT * FROM ledger_entries WHERE business_date = '2026-10-15' "
+                       "AND business_group_location = 'NORTH'"),
+            (2, "ann", "SELECT * FROM ledger_entries l JOIN gl_accounts g ON l.entry_id = g.id"),
+            (3, "bob", "SELECT * FROM ledger_entries WHERE business_date = '2026-10-16' AND entry_id > 99"),
+            (4, "bob", "DROP TABLE ledger_entries"),
+        ],
+        "query_id bigint, user_name string, statement_text string",
+    )
+    out = tempfile.mkdtemp(prefix="scoped-test-", dir="/tmp")
+    results, outcomes = scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, out)
+    summary = {
+        (r["user_name"], r["table_name"]): (r["statements"], r["succeeded"], r["failed"], r["with_rows"], r["result_rows"])
+        for r in scoped.statement_outcome_summary(log, outcomes, results).collect()
+    }
+    assert summary == {
+        ("ann", "ledger_entries"): (2, 1, 1, 1, 2),
+        ("ann", "gl_accounts"): (1, 0, 1, 0, 0),
+        ("bob", "ledger_entries"): (1, 1, 0, 0, 0),
+        # A command reads no table.
+        ("bob", "(none)"): (1, 0, 1, 0, 0),
+    }
