@@ -22,13 +22,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.operators.broadcast import broadcast_if_small
-
 _ALL = "_all_rows"
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, alias: str, partitions: int | None = None) -> DataFrame:
-    """``(*keys, alias)``: the exact interpolated median of ``value`` per group (all rows when ``keys`` is empty)."""
+def exact_median(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    alias: str,
+    partitions: int | None = None,
+    count_alias: str | None = None,
+) -> DataFrame:
+    """``(*keys, alias)``: the exact interpolated median of ``value`` per group (all rows when ``keys`` is empty).
+
+    With ``count_alias`` the number of non-NULL values of the group is returned too.
+    """
     group = list(keys) if keys else [_ALL]
     data = df.select(*([F.col(k) for k in keys] or [F.lit(0).alias(_ALL)]), F.col(value).cast("double").alias("_v"))
     data = data.where(F.col("_v").isNotNull())
@@ -55,15 +63,21 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str, partiti
         F.ceil(position).alias("_hi"),
         (position - F.floor(position)).alias("_frac"),
         "_rows",
+        "_n",
     ).where(
         ((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_start") + F.col("_rows")))
         | ((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_start") + F.col("_rows")))
     )
-    # At most two slices per group are kept: a small table joined back to the ranged rows.
     # Group keys may be NULL (a group of its own, as in groupBy), so they are matched null-safely.
-    wanted = broadcast_if_small(
-        targets.select(*[F.col(k).alias(f"_t_{k}") for k in group], F.col("_slice").alias("_t_slice"),
-                       "_start", "_lo", "_hi", "_frac")
+    # At most two rows per group; adaptive execution broadcasts it from its measured size at run time.
+    wanted = targets.select(
+        *[F.col(k).alias(f"_t_{k}") for k in group],
+        F.col("_slice").alias("_t_slice"),
+        "_start",
+        "_lo",
+        "_hi",
+        "_frac",
+        "_n",
     )
     on = F.col("_slice") == F.col("_t_slice")
     for k in group:
@@ -73,7 +87,10 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str, partiti
     ranked = kept.withColumn("_rank", F.col("_start") + F.row_number().over(in_slice) - 1)
     middle = ranked.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
     medians = middle.groupBy(*group).agg(
-        F.min("_v").alias("_low"), F.max("_v").alias("_high"), F.first("_frac").alias("_frac")
+        F.min("_v").alias("_low"), F.max("_v").alias("_high"), F.first("_frac").alias("_frac"), F.first("_n").alias("_n")
+    )
+    extra = [F.col("_n").alias(count_alias)] if count_alias else []
+    result = medians.select(
+        *group, (F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))).alias(alias), *extra
     )
-    result = medians.select(*group, (F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))).alias(alias))
     return result.drop(_ALL) if not keys else result

@@ -34,22 +34,44 @@ def _finished(runs: DataFrame) -> DataFrame:
 
 
 def _medians(train: DataFrame, min_cell_runs: int):
-    cells = ["location", "start_hour"]
-    big_cells = train.groupBy(*cells).agg(F.count(F.lit(1)).alias("cell_runs")).where(
-        F.col("cell_runs") >= min_cell_runs
+    """Median tables of one training set, from one pass, written once and reused by every prediction.
+
+    The three levels (location and hour, location, all runs) are stacked as one
+    keyed table, so one rank-based median computes them all.
+    """
+    stacked = train.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("level"), F.col("location"), F.col("start_hour")),
+                F.struct(F.lit(1).alias("level"), F.col("location"), F.lit(None).cast("int").alias("start_hour")),
+                F.struct(
+                    F.lit(2).alias("level"),
+                    F.lit(None).cast("string").alias("location"),
+                    F.lit(None).cast("int").alias("start_hour"),
+                ),
+            )
+        ).alias("k"),
+        "duration_seconds",
+    ).select("k.*", "duration_seconds")
+    medians = exact_median(
+        stacked, ["level", "location", "start_hour"], "duration_seconds", "median", count_alias="runs"
+    ).checkpoint()
+    by_cell = medians.where((F.col("level") == 0) & (F.col("runs") >= min_cell_runs)).select(
+        "location", "start_hour", F.col("median").alias("cell_median")
     )
-    by_cell = exact_median(train, cells, "duration_seconds", "cell_median").join(big_cells.select(*cells), cells)
-    by_location = exact_median(train, ["location"], "duration_seconds", "location_median")
+    by_location = medians.where(F.col("level") == 1).select("location", F.col("median").alias("location_median"))
     # One number: the fallback for locations without training runs.
-    overall = exact_median(train, [], "duration_seconds", "m").first()
-    return by_cell, by_location, (overall["m"] if overall else None)
+    overall = medians.where(F.col("level") == 2).select("median").first()
+    return by_cell, by_location, (overall["median"] if overall else None)
 
 
-def _predict(rows: DataFrame, train: DataFrame, fine: bool, min_cell_runs: int) -> DataFrame:
-    by_cell, by_location, overall = _medians(train, min_cell_runs)
-    scored = rows.join(by_location, "location", "left").join(by_cell, ["location", "start_hour"], "left")
-    chain = [F.col("cell_median")] if fine else []
-    chain += [F.col("location_median"), F.lit(overall).cast("double")]
+def _predict(rows: DataFrame, medians, fine: bool) -> DataFrame:
+    by_cell, by_location, overall = medians
+    scored = rows.join(by_location, "location", "left")
+    chain = [F.col("location_median"), F.lit(overall).cast("double")]
+    if fine:
+        scored = scored.join(by_cell, ["location", "start_hour"], "left")
+        chain = [F.col("cell_median"), *chain]
     return scored.withColumn("predicted_seconds", F.greatest(F.coalesce(*chain), F.lit(0.0)))
 
 
@@ -64,8 +86,9 @@ def choose_model(train: DataFrame, validation_days: int, min_cell_runs: int) ->
         return False
     cut = F.lit(last) - F.expr(f"INTERVAL {validation_days} DAYS")
     fit, hold = train.where(F.col("start_time") < cut), train.where(F.col("start_time") >= cut)
-    fine = _mae(_predict(hold, fit, True, min_cell_runs))
-    coarse = _mae(_predict(hold, fit, False, min_cell_runs))
+    medians = _medians(fit, min_cell_runs)
+    fine = _mae(_predict(hold, medians, True))
+    coarse = _mae(_predict(hold, medians, False))
     return fine is not None and coarse is not None and fine < coarse
 
 
@@ -81,7 +104,7 @@ def run_duration_forecast(
     train = finished.where(F.col("start_time") < cutoff)
     future = finished.where(F.col("start_time") >= cutoff)
     fine = choose_model(train, validation_days, min_cell_runs)
-    return _predict(future, train, fine, min_cell_runs).select("run_key", "predicted_seconds")
+    return _predict(future, _medians(train, min_cell_runs), fine).select("run_key", "predicted_seconds")
 
 
 def forecast_error(runs: DataFrame, forecast: DataFrame, split: dt.date = DEFAULT_SPLIT) -> tuple[float, float]:
@@ -89,6 +112,6 @@ def forecast_error(runs: DataFrame, forecast: DataFrame, split: dt.date = DEFAUL
     finished = _finished(runs)
     train = finished.where(F.col("start_time") < utc_midnight(split))
     actual = finished.join(forecast, "run_key")
-    baseline = _predict(actual.drop("predicted_seconds"), train, False, 1)
+    baseline = _predict(actual.drop("predicted_seconds"), _medians(train, 1), False)
     model = actual.select(F.avg(F.abs(F.col("predicted_seconds") - F.col("duration_seconds")))).first()[0]
     return model, _mae(baseline)
