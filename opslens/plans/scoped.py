@@ -144,16 +144,32 @@ def run_scoped_queries(
     """Run every statement of ``log`` over its scoped ``tables``; write and return ``(results, statements)``.
 
     ``tables`` maps the names statements may read to their DataFrames. Results
-    go to ``<out>/results``, statement outcomes to ``<out>/statements``.
+    go to ``<out>/results``, statement outcomes to ``<out>/statements``. The
+    driver holds at most one batch of statements: their outcomes are appended
+    to the two tables whenever a batch is written.
     """
     known = {name.lower(): df for name, df in tables.items()}
-    results = f"{out}/results"
+    results, statements = f"{out}/results", f"{out}/statements"
     spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results)
+    spark.createDataFrame([], STATEMENT_SCHEMA).write.mode("overwrite").parquet(statements)
     outcomes: list[tuple] = []
     errors: dict[int, str] = {}
     pending: list[tuple[int, DataFrame]] = []
     scope = None
 
+    def flush() -> None:
+        if pending:
+            _write_batch(pending, results, errors)
+            pending.clear()
+        failed = [(qid, day, loc, None, errors[qid]) for qid, day, loc in outcomes if qid in errors]
+        if failed:
+            spark.createDataFrame(failed, RESULT_SCHEMA).write.mode("append").parquet(results)
+        if outcomes:
+            rows = [(qid, day, loc, errors.get(qid)) for qid, day, loc in outcomes]
+            spark.createDataFrame(rows, STATEMENT_SCHEMA).write.mode("append").parquet(statements)
+        outcomes.clear()
+        errors.clear()
+
     ordered = statement_scopes(log).orderBy("date_text", "location", "query_id")
     for r in ordered.toLocalIterator(prefetchPartitions=True):
         query_id, text = r["query_id"], r["statement_text"]
@@ -162,34 +178,21 @@ def run_scoped_queries(
         missing = sorted(set(r["tables"]) - set(known))
         if text is None:
             errors[query_id] = "statement is NULL"
-            continue
-        if missing:
+        elif missing:
             errors[query_id] = f"table or view not found: {', '.join(missing)}"
-            continue
-        if scope != (r["date_text"], r["location"]):
-            scope = (r["date_text"], r["location"])
-            for name, df in known.items():
-                scope_table(df, r["date_text"], r["location"], date_column, location_column).createOrReplaceTempView(
-                    name
-                )
-        try:
-            pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
-        except Exception as exc:
-            errors[query_id] = error_text(exc)
-            continue
-        if len(pending) >= batch:
-            _write_batch(pending, results, errors)
-            pending = []
-    if pending:
-        _write_batch(pending, results, errors)
-
-    failed = [(qid, day, loc, None, errors[qid]) for qid, day, loc in outcomes if qid in errors]
-    if failed:
-        spark.createDataFrame(failed, RESULT_SCHEMA).write.mode("append").parquet(results)
-    statements = f"{out}/statements"
-    spark.createDataFrame(
-        [(qid, day, loc, errors.get(qid)) for qid, day, loc in outcomes], STATEMENT_SCHEMA
-    ).write.mode("overwrite").parquet(statements)
+        else:
+            if scope != (r["date_text"], r["location"]):
+                scope = (r["date_text"], r["location"])
+                for name, df in known.items():
+                    scoped = scope_table(df, r["date_text"], r["location"], date_column, location_column)
+                    scoped.createOrReplaceTempView(name)
+            try:
+                pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
+            except Exception as exc:
+                errors[query_id] = error_text(exc)
+        if len(pending) >= batch or len(outcomes) >= 16 * batch:
+            flush()
+    flush()
     return spark.read.parquet(results), spark.read.parquet(statements)
 
 
