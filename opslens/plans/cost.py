@@ -443,7 +443,8 @@ def run_busy_seconds(timeline: DataFrame) -> DataFrame:
 
     Gaps and islands: periods sorted by start within a run; a period opens a new
     island when it starts after every earlier period has ended. Windows are
-    partitioned by run, so each task holds only whole runs.
+    partitioned by run over distinct periods, so each task holds whole runs of
+    bounded size (a run's periods are split at hour boundaries).
     """
     keys = RUN_KEYS
     micros_start = F.unix_micros("period_start_time")
@@ -451,8 +452,12 @@ def run_busy_seconds(timeline: DataFrame) -> DataFrame:
     spans = timeline.groupBy(*keys).agg(
         F.min(micros_start).alias("_s"), F.max(micros_end).alias("_e")
     )
-    valid = timeline.where(F.col("period_end_time") > F.col("period_start_time")).select(
-        *keys, micros_start.alias("s"), micros_end.alias("e")
+    # Repeated periods cover nothing new; dropping them first (combined map-side) keeps a run
+    # whose rows were delivered many times from filling one task of the window below.
+    valid = (
+        timeline.where(F.col("period_end_time") > F.col("period_start_time"))
+        .select(*keys, micros_start.alias("s"), micros_end.alias("e"))
+        .distinct()
     )
     ordered = Window.partitionBy(*keys).orderBy("s", "e")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
