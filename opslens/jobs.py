@@ -347,6 +347,11 @@ def dq_result_drift(spark: SparkSession, base: str) -> DataFrame:
     return results_plan.dq_result_drift(_results(spark, base))
 
 
+def rule_result_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per rule and location: each system's latest result date and the lag between them."""
+    return results_plan.rule_result_freshness(_results(spark, base))
+
+
 # --- query-log analytics -----------------------------------------------------
 
 

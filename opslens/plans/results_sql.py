@@ -107,3 +107,19 @@ SELECT rule_id, location, result_date, dq,
        lag(result_date) OVER w AS prev_date, lag(dq) OVER w AS prev_dq, dq - lag(dq) OVER w AS change
 FROM g WINDOW w AS (PARTITION BY rule_id, location ORDER BY result_date)
 """
+
+RULE_RESULT_FRESHNESS_SQL = """
+SELECT rule_id, location,
+       max(CASE WHEN snapshot = 'table1' THEN result_date END) AS latest_q1,
+       max(CASE WHEN snapshot = 'table2' THEN result_date END) AS latest_q2,
+       datediff('day', max(CASE WHEN snapshot = 'table2' THEN result_date END),
+                       max(CASE WHEN snapshot = 'table1' THEN result_date END)) AS lag_days,
+       CASE WHEN datediff('day', max(CASE WHEN snapshot = 'table2' THEN result_date END),
+                                 max(CASE WHEN snapshot = 'table1' THEN result_date END)) > 0 THEN 'table2'
+            WHEN datediff('day', max(CASE WHEN snapshot = 'table2' THEN result_date END),
+                                 max(CASE WHEN snapshot = 'table1' THEN result_date END)) < 0 THEN 'table1'
+       END AS behind
+FROM dq_results
+WHERE snapshot IN ('table1', 'table2')
+GROUP BY rule_id, location
+"""
