@@ -49,6 +49,9 @@ def align(
 ) -> DataFrame:
     """Full outer join on ``keys`` with NULL matching NULL; repeated keys multiply.
 
+    Planned as an inner join and two anti joins, so a key repeated many times
+    on both sides is split over several tasks by adaptive skew handling.
+
     Key columns come from whichever side is present; other columns keep their
     values with a suffix per side. ``presence`` is ``left_only``, ``right_only``
     or ``both``, taken from which side matched (a NULL key is still present).
@@ -66,7 +69,12 @@ def align(
         F.lit(True).alias("_in_right"),
     )
     on = _null_safe_on(l, r, [(f"_lk_{i}", f"_rk_{i}") for i in range(len(keys))])
-    joined = l.join(r, on, "full")
+    # The full outer join is written as an inner join plus the unmatched rows of each side (anti
+    # joins): adaptive execution can split a hot key in all three, but not in a full outer join.
+    both = l.join(r, on, "inner")
+    left_only = l.join(r, on, "left_anti")
+    right_only = r.join(l, on, "left_anti")
+    joined = both.unionByName(left_only, allowMissingColumns=True).unionByName(right_only, allowMissingColumns=True)
     in_left = F.coalesce(F.col("_in_left"), F.lit(False))
     in_right = F.coalesce(F.col("_in_right"), F.lit(False))
     presence = F.when(in_left & in_right, "both").when(in_left, "left_only").otherwise("right_only")

@@ -36,3 +36,16 @@ def test_labels(spark):
     only_mismatch = results.reconcile_rule_results(df, "Mismatch").collect()
     assert [r["rule_id"] for r in only_mismatch] == ["R2"]
     assert (only_mismatch[0]["dq_count_q1"], only_mismatch[0]["dq_count_q2"]) == (2, 3)
+
+
+def test_repeated_keys_multiply_without_a_full_outer_join(spark):
+    from opslens.operators import compare
+
+    # Made-up sides: one key repeated 30 times on the left and 20 on the right, plus one-sided keys.
+    left = spark.createDataFrame([("hot", i) for i in range(30)] + [("l", 1), (None, 2)], "k string, v int")
+    right = spark.createDataFrame([("hot", i) for i in range(20)] + [("r", 1), (None, 3)], "k string, v int")
+    aligned = compare.align(left, right, ["k"])
+    counts = {(r["k"], r["presence"]): r["n"] for r in aligned.groupBy("k", "presence").count().withColumnRenamed("count", "n").collect()}
+    assert counts == {("hot", "both"): 600, ("l", "left_only"): 1, ("r", "right_only"): 1, (None, "both"): 1}
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
