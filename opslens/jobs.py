@@ -156,6 +156,12 @@ def unpriced_usage(spark: SparkSession, base: str) -> DataFrame:
     return cost_plan.unpriced_usage(t("billing_usage"), t("list_prices"))
 
 
+def price_list_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Where each SKU's USD price list has gaps or overlaps, or misses its usage before, after or entirely."""
+    t = TableSet(spark, base)
+    return cost_plan.price_list_gaps(t("billing_usage"), t("list_prices"))
+
+
 def double_priced_usage(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
     return cost_plan.double_priced_usage(t("billing_usage"), t("list_prices"))

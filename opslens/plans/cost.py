@@ -18,6 +18,8 @@ Plan shape, everywhere in this module:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -565,3 +567,53 @@ def approx_run_cost_quantiles(usage: DataFrame, prices: DataFrame, accuracy: int
     return costs.groupBy("workspace_id", "job_id").agg(F.count(F.lit(1)).alias("runs"), q.alias("_q")).select(
         "workspace_id", "job_id", "runs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
     )
+
+
+# Stands for an open end (NULL ``price_end_time``) when comparing period ends.
+_OPEN_END = dt.datetime(9999, 12, 31)
+
+
+def price_list_gaps(usage: DataFrame, prices: DataFrame, currency: str = "USD") -> DataFrame:
+    """``(sku_name, kind, from_time, to_time)``: where a SKU's price list leaves usage unpriced or double priced.
+
+    Kinds: ``gap`` (a stretch between periods that no earlier period reaches),
+    ``overlap`` (a period starting before the earlier ones have ended; ``to_time``
+    NULL when both are open), ``no_price`` (a used SKU without any period, from
+    its first to its last usage), ``before_first`` and ``after_last`` (usage before
+    the first period starts or after the last one ends). Periods meeting at an
+    instant neither gap nor overlap. The price list is small and fixed-size per
+    SKU, so its periods are ordered with a window per SKU; usage is reduced to
+    one first and last time per SKU by a partial aggregation.
+    """
+    far = F.lit(_OPEN_END)
+    p = prices.where(F.col("currency_code") == currency).select(
+        "sku_name", F.col("price_start_time").alias("s"), F.coalesce("price_end_time", far).alias("e")
+    )
+    earlier = Window.partitionBy("sku_name").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    w = p.withColumn("reach", F.max("e").over(earlier))
+    gaps = w.where((F.col("reach") < far) & (F.col("s") > F.col("reach"))).select(
+        "sku_name", F.lit("gap").alias("kind"), F.col("reach").alias("from_time"), F.col("s").alias("to_time")
+    )
+    overlap_end = F.least("e", "reach")
+    overlaps = w.where(F.col("s") < F.col("reach")).select(
+        "sku_name", F.lit("overlap").alias("kind"), F.col("s").alias("from_time"),
+        F.when(overlap_end < far, overlap_end).alias("to_time"),
+    )
+    used = usage.groupBy("sku_name").agg(
+        F.min("usage_start_time").alias("first_use"), F.max("usage_start_time").alias("last_use")
+    )
+    span = p.groupBy("sku_name").agg(F.min("s").alias("first_s"), F.max("e").alias("last_e"))
+    no_price = used.join(span, "sku_name", "left_anti").select(
+        "sku_name", F.lit("no_price").alias("kind"), F.col("first_use").alias("from_time"),
+        F.col("last_use").alias("to_time"),
+    )
+    priced = used.join(span, "sku_name")
+    before = priced.where(F.col("first_use") < F.col("first_s")).select(
+        "sku_name", F.lit("before_first").alias("kind"), F.col("first_use").alias("from_time"),
+        F.col("first_s").alias("to_time"),
+    )
+    after = priced.where((F.col("last_e") < far) & (F.col("last_use") > F.col("last_e"))).select(
+        "sku_name", F.lit("after_last").alias("kind"), F.col("last_e").alias("from_time"),
+        F.col("last_use").alias("to_time"),
+    )
+    return gaps.unionByName(overlaps).unionByName(no_price).unionByName(before).unionByName(after)

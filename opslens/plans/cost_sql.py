@@ -311,3 +311,33 @@ m AS (
 SELECT workspace_id, job_id, month, sum(q) AS net_quantity, sum(usd) AS net_usd, count(DISTINCT run_id) AS runs
 FROM m GROUP BY ALL
 """
+
+PRICE_LIST_GAPS_SQL = """
+WITH p AS (
+  SELECT sku_name, price_start_time AS s, coalesce(price_end_time, TIMESTAMP '9999-12-31 00:00:00') AS e
+  FROM list_prices WHERE currency_code = 'USD'
+),
+w AS (
+  SELECT sku_name, s, e,
+         max(e) OVER (PARTITION BY sku_name ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM p
+),
+u AS (SELECT sku_name, min(usage_start_time) AS first_use, max(usage_start_time) AS last_use
+      FROM billing_usage GROUP BY sku_name),
+ps AS (SELECT sku_name, min(s) AS first_s, max(e) AS last_e FROM p GROUP BY sku_name)
+SELECT sku_name, 'gap' AS kind, reach AS from_time, s AS to_time
+FROM w WHERE reach < TIMESTAMP '9999-12-31 00:00:00' AND s > reach
+UNION ALL
+SELECT sku_name, 'overlap', s,
+       CASE WHEN least(e, reach) < TIMESTAMP '9999-12-31 00:00:00' THEN least(e, reach) END
+FROM w WHERE s < reach
+UNION ALL
+SELECT u.sku_name, 'no_price', first_use, last_use
+FROM u WHERE NOT EXISTS (SELECT 1 FROM ps WHERE ps.sku_name = u.sku_name)
+UNION ALL
+SELECT u.sku_name, 'before_first', first_use, first_s FROM u JOIN ps ON ps.sku_name = u.sku_name
+WHERE first_use < first_s
+UNION ALL
+SELECT u.sku_name, 'after_last', last_e, last_use FROM u JOIN ps ON ps.sku_name = u.sku_name
+WHERE last_e < TIMESTAMP '9999-12-31 00:00:00' AND last_use > last_e
+"""
