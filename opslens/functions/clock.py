@@ -23,20 +23,29 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_SECOND))
 
 
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour of ``ts``."""
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(3600 * MICROS_PER_SECOND)))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int"))
+
+
 def round_to_slot(ts: Column, minutes: int = 10) -> Column:
     """The hour of ``ts`` plus ``minutes`` x round(minute / ``minutes``), half up; seconds are ignored.
 
     06:04:59 -> 06:00, 06:05 -> 06:10, 23:55 -> next midnight.
     """
-    steps = F.round(F.minute(ts) / F.lit(float(minutes)), 0).cast("long")
-    return F.timestamp_micros(
-        F.unix_micros(F.date_trunc("hour", ts)) + steps * F.lit(minutes * 60 * MICROS_PER_SECOND)
-    )
+    minute = F.floor(F.pmod(F.unix_micros(ts), F.lit(3600 * MICROS_PER_SECOND)) / F.lit(60 * MICROS_PER_SECOND))
+    steps = F.round(minute / F.lit(float(minutes)), 0).cast("long")
+    return F.timestamp_micros(F.unix_micros(utc_hour(ts)) + steps * F.lit(minutes * 60 * MICROS_PER_SECOND))
 
 
 def time_of_day_text(ts: Column) -> Column:
-    """``HH:mm:ss`` of a timestamp in the session time zone."""
-    return F.date_format(ts, "HH:mm:ss")
+    """``HH:mm:ss`` of a timestamp in UTC, whatever the session time zone."""
+    return clock_text(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_SECOND)))
 
 
 def clock_seconds(text: Column) -> Column:

@@ -472,9 +472,17 @@ def read_query_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
 # --- message streams ---------------------------------------------------------
 
 
+def _table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table as a stream, whether it is stored as one file or as a folder of part files.
+
+    Spark streams a single file only if its path is a pattern, which this one's ending makes it.
+    """
+    path = table_path(base, name)
+    return events.message_stream(spark, f"{path[:-1]}[{path[-1]}]", TableSet(spark, base)(name).schema)
+
+
 def _messages_stream(spark: SparkSession, base: str) -> DataFrame:
-    schema = TableSet(spark, base)("messages").schema
-    return events.message_stream(spark, base, schema, glob="messages.parquet")
+    return _table_stream(spark, base, "messages")
 
 
 def publish_events(spark: SparkSession, base: str) -> DataFrame:
@@ -515,8 +523,7 @@ def message_event_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_usage_net_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Net billed quantity per run over the billing ledger read as a stream, records counted once."""
-    schema = TableSet(spark, base)("billing_usage").schema
-    usage = events.message_stream(spark, base, schema, glob="billing_usage.parquet")
+    usage = _table_stream(spark, base, "billing_usage")
     work = scratch_path(spark, "stream_usage_net_by_run")
     events.write_updates(events.net_usage_updates(usage), f"{work}/updates", f"{work}/checkpoint")
     return events.latest_updates(spark, f"{work}/updates", "run_id").select("run_id", "records", "net_qty")

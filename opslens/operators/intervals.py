@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.operators.broadcast import broadcast_if_small
-
 
 def valid_at(point: Column, start: Column, end: Column, end_inclusive: bool = True) -> Column:
     """``start <= point`` and (``end`` is NULL, or ``point <= end`` / ``point < end``)."""
@@ -36,29 +34,11 @@ def range_join_by_bins(
     must not clash (except the internal ``_bin``).
     """
     step = F.expr(f"INTERVAL 1 {bin_unit.upper()}")
-    binned = intervals.withColumn(
+    # An interval that ends before it starts holds no point; exploding it would fail.
+    binned = intervals.where(F.col(start) <= F.col(end)).withColumn(
         "_bin",
         F.explode(F.sequence(F.date_trunc(bin_unit, F.col(start)), F.date_trunc(bin_unit, F.col(end)), step)),
     )
     keyed = points.withColumn("_bin", F.date_trunc(bin_unit, F.col(point)))
     joined = binned.join(keyed, "_bin").where(F.col(point).between(F.col(start), F.col(end)))
     return joined.drop("_bin")
-
-
-def join_valid_prices(
-    facts: DataFrame,
-    prices: DataFrame,
-    key: str,
-    at: str,
-    start: str = "price_start_time",
-    end: str = "price_end_time",
-    end_inclusive: bool = True,
-    how: str = "left",
-) -> DataFrame:
-    """Join each fact to every price row of its key that is valid at ``facts[at]``.
-
-    The price side is broadcast when it is small (checked), else shuffled on the key.
-    """
-    p = broadcast_if_small(prices)
-    cond = (facts[key] == p[key]) & valid_at(facts[at], p[start], p[end], end_inclusive)
-    return facts.join(p, cond, how)

@@ -29,7 +29,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.operators.broadcast import broadcast_if_small
 from opslens.plans.cost import job_compute_usage
 
 # Scale factors that make MAD and the mean absolute deviation estimate a normal standard deviation.
@@ -58,7 +57,7 @@ def robust_profile(df: DataFrame, keys: list[str], value: str, accuracy: int = D
     centre = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"), F.percentile_approx(value, 0.5, accuracy).alias("median")
     )
-    deviations = df.join(broadcast_if_small(centre), keys).select(
+    deviations = df.join(centre, keys).select(
         *keys, F.abs(F.col(value) - F.col("median")).alias("_dev")
     )
     spread = deviations.groupBy(*keys).agg(
@@ -81,7 +80,7 @@ def robust_z_scores(
     )
     z = F.when(scale.isNull(), F.lit(0.0)).otherwise((F.col(value) - F.col("median")) / scale)
     return (
-        df.join(broadcast_if_small(profile), keys)
+        df.join(profile, keys)
         .withColumn("robust_z", z)
         .withColumn("is_anomaly", F.abs("robust_z") > F.lit(threshold))
         .drop("mean_ad")

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.operators.broadcast import broadcast_if_small
+from opslens.functions.clock import utc_day
 from opslens.operators.intervals import valid_at
 
 RUN_KEYS = ["workspace_id", "job_id", "run_id"]
@@ -114,7 +114,7 @@ def attach_prices(
     matches two price rows and appears twice. ``usage_usd`` is the exact product
     quantity x price; unmatched facts stay once with NULL price.
     """
-    p = broadcast_if_small(currency_prices(prices, currency))
+    p = currency_prices(prices, currency)
     cond = (F.col("sku_name") == F.col("_p_sku")) & valid_at(
         F.col("usage_start_time"), F.col("_p_start"), F.col("_p_end"), end_inclusive
     )
@@ -292,7 +292,7 @@ def usage_statement(usage: DataFrame, unit: str = "DBU", run_ids: list[str] | No
     # Run totals by a partially aggregated group by, not a window: a run with a large share of
     # the lines would otherwise be buffered in one task. One row per run comes back by a join.
     totals = statement.groupBy("run_id").agg(F.sum("dbu").alias("run_total_dbu"))
-    return statement.join(broadcast_if_small(totals), "run_id").orderBy("usage_start_time")
+    return statement.join(totals, "run_id").orderBy("usage_start_time")
 
 
 # Rate card: USD per unit by the SKU's first word followed by "_JOBS_COMPUTE"; other SKUs pay the default.
@@ -430,7 +430,7 @@ def cost_per_successful_run(usage: DataFrame, prices: DataFrame, timeline: DataF
 def node_type_cost_share(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Monthly priced cost per node type and accelerated flag, with its share of the month."""
     priced = priced_job_usage(usage, prices).withColumn(
-        "month", F.trunc(F.to_date("usage_start_time"), "month")
+        "month", F.trunc(utc_day(F.col("usage_start_time")), "month")
     )
     monthly = priced.groupBy("month", "node_type", "is_accelerated").agg(F.sum("usage_usd").alias("usd"))
     month_total = F.sum("usd").over(Window.partitionBy("month"))
@@ -552,10 +552,10 @@ def job_cost_by_month(usage: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_runs_by_sku_day(usage: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per usage day and SKU: approximate distinct runs (HyperLogLog++) and the exact row count."""
+def approx_distinct_runs_by_sku_day(usage: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per usage day and SKU: approximate distinct runs (near exact for small groups) and the exact row count."""
     return usage.groupBy("usage_date", "sku_name").agg(
-        F.approx_count_distinct("usage_metadata.job_run_id", rsd=relative_sd).alias("runs"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("usage_metadata.job_run_id", F.lit(sketch_bits))), F.lit(0)).alias("runs"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.clock import utc_day
 from opslens.functions.sqltext import insert_target, quoted_equality, table_references, watched_column_uses
-from opslens.operators.broadcast import broadcast_if_small
 from opslens.operators.graph import transitive_closure
 
 WATCHED_COLUMNS = ["status", "amount", "business_date", "currency"]
@@ -63,7 +63,7 @@ def query_column_lineage(log: DataFrame, catalog: DataFrame, watched: list[str]
     uses = query_watched_columns(log, watched)
     aliases = query_table_aliases(log)
     resolved = uses.join(aliases, ["query_id", "alias"]).select("query_id", "table_name", "column_name")
-    known = broadcast_if_small(catalog.select("table_name", "column_name").distinct())
+    known = catalog.select("table_name", "column_name").distinct()
     return (
         resolved.join(known, ["table_name", "column_name"], "left_semi")
         .groupBy("table_name", "column_name")
@@ -74,7 +74,7 @@ def query_column_lineage(log: DataFrame, catalog: DataFrame, watched: list[str]
 def table_query_popularity(log: DataFrame) -> DataFrame:
     """Per table and UTC day: statements reading it and distinct users."""
     reads = references(log).select("query_id", "table_name").distinct()
-    who = log.select("query_id", "user_name", F.to_date("submitted_at").alias("day"))
+    who = log.select("query_id", "user_name", utc_day(F.col("submitted_at")).alias("day"))
     return (
         reads.join(who, "query_id")
         .groupBy("table_name", "day")

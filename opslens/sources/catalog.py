@@ -1,51 +1,24 @@
 """The column catalog of a data set: ``(table_name, column_name)`` of its tables, lower-cased.
 
-Built from table footers only (no data is read), so it is cheap at any size.
+The tables are found by listing the folder; their columns come from file footers, so
+no data is read and the cost does not depend on the tables' sizes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslens.sources.tables import read_table
 
-# Tables a data set of this project may hold: its own tables and the shared ones beside them.
-DATASET_TABLES = [
-    "billing_usage",
-    "list_prices",
-    "run_timeline",
-    "run_specs",
-    "vm_offers",
-    "batch_runs",
-    "rule_items",
-    "ledger_entries",
-    "dq_results",
-    "query_log",
-    "manifests",
-    "messages",
-    "region",
-    "nation",
-    "customer",
-    "supplier",
-    "part",
-    "orders",
-    "lineitem",
-    "events",
-    "documents",
-    "embeddings",
-    "pages",
-    "benchmark",
-    "labels",
-    "conversations",
-]
+
+def dataset_tables(spark: SparkSession, base: str) -> list[str]:
+    """Names of all tables in the folder, each a file or a folder named ``<table>.parquet``."""
+    files = spark.read.format("binaryFile").load(f"{base.rstrip('/')}/*.parquet").select("path")
+    names = files.select(F.regexp_extract("path", r"([^/]+)\.parquet(?:/.*)?$", 1).alias("name")).distinct()
+    return sorted(r["name"] for r in names.collect())
 
 
 def dataset_catalog(spark: SparkSession, base: str, tables: list[str] | None = None) -> DataFrame:
-    pairs = []
-    for name in tables or DATASET_TABLES:
-        try:
-            schema = read_table(spark, base, name).schema
-        except Exception:
-            continue
-        pairs.extend((name.lower(), f.name.lower()) for f in schema.fields)
+    pairs = [(name.lower(), f.name.lower()) for name in tables or dataset_tables(spark, base) for f in read_table(spark, base, name).schema.fields]
     return spark.createDataFrame(pairs, "table_name string, column_name string")

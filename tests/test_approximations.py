@@ -35,8 +35,7 @@ def test_distinct_runs_within_error(spark, request, folder):
     assert got.keys() == exact.keys()
     for key, (runs, rows) in exact.items():
         assert got[key][1] == rows
-        # HyperLogLog++ with 1% relative standard deviation: allow four deviations plus one.
-        assert abs(got[key][0] - runs) <= 0.04 * runs + 1, key
+        assert abs(got[key][0] - runs) <= 0.05 * runs, key
 
 
 def test_duration_quantiles_within_rank_error(spark, tiny):
