@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from opslens.llm.texts import Texts, with_text_columns, words
+from opslens.llm.texts import Texts, Words, with_text_columns, words
 from opslens.sources.tables import scratch_path
 
 WINDOW = 10
@@ -181,12 +181,12 @@ def find_leaks(
     item_id: str = "item_id",
     text: str = "text",
     window: int = WINDOW,
-    keep_text: bool = False,
+    cut: bool = False,
     item_chars: int = ITEM_CHARS,
 ) -> DataFrame:
     """Add ``leak_words`` (words of the text), ``leak_spans`` (in words from 0, end exclusive) and ``leak_items`` (sorted).
 
-    A NULL text has no words. Items with a NULL ID are reported as an empty text;
+    With ``cut``, the text is kept, without its leaks. A NULL text has no words. Items with a NULL ID are reported as an empty text;
     items without words match nothing. Items are read to the driver one bounded
     part at a time, ``item_chars`` characters or so each; with more than one part,
     the texts are written and read between them.
@@ -197,14 +197,33 @@ def find_leaks(
     part = F.pmod(F.xxhash64("id", "text"), F.lit(parts))
     for k in range(parts):
         automaton = build([tuple(r) for r in rows.where(part == k).distinct().collect()], window)
-        df = with_text_columns(df, _FOUND, _scanner(spark.sparkContext.broadcast(automaton), k > 0), text, keep_text or k < parts - 1)
-        if k < parts - 1:
+        last = k == parts - 1
+        fields = [*_FOUND, StructField(text, StringType())] if cut and last else _FOUND
+        df = with_text_columns(df, fields, _scanner(spark.sparkContext.broadcast(automaton), k > 0, cut and last), text, not last)
+        if not last:
             df.write.parquet(path := scratch_path(spark, "leaks"))
             df = spark.read.parquet(path)
     return df
 
 
-def _scanner(sent, again: bool):
+def _without(some: Texts, found: Words, spans: list[list[tuple[int, int]]]) -> pa.Array:
+    """The texts of a slice without the given spans of their words."""
+    texts = some.batch.column(some.batch.schema.names[-1])
+    if not any(spans):
+        return texts
+    out = texts.to_pylist()
+    for k, own in enumerate(spans):
+        if own:
+            whole, at, left = some.text(k), 0, []
+            for a, b in own:
+                first, last = int(found.bounds[k]) + a, int(found.bounds[k]) + b - 1
+                left.append(whole[at : found.starts[first] - some.offsets[k]])
+                at = int(found.ends[last] - some.offsets[k])
+            out[k] = b"".join([*left, whole[at:]]).decode()
+    return pa.array(out, texts.type)
+
+
+def _scanner(sent, again: bool, cut: bool):
     def compute(some: Texts) -> list[pa.Array]:
         automaton = sent.value
         found = words(some.data, some.offsets)
@@ -219,7 +238,8 @@ def _scanner(sent, again: bool):
                 items[k] = sorted({*items[k], *names})
         as_structs = [[{"start": a, "end": b} for a, b in own] for own in spans]
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return [pa.array(np.diff(found.bounds)), pa.array(as_structs, kind), pa.array(items, pa.list_(pa.string()))]
+        arrays = [pa.array(np.diff(found.bounds)), pa.array(as_structs, kind), pa.array(items, pa.list_(pa.string()))]
+        return [*arrays, _without(some, found, spans)] if cut else arrays
 
     return compute
 
@@ -233,23 +253,5 @@ def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", window: in
 
     Texts without a leak stay as they are, NULL ones too. Columns are those of ``df``.
     """
-    found = find_leaks(df, items, text=text, window=window, keep_text=True)
-    kept = found.where(covered_words() <= most_covered * F.col("leak_words"))
-
-    def compute(some: Texts) -> list[pa.Array]:
-        texts = some.batch.column(some.batch.schema.names[-1])
-        changed = {k: own for k, own in enumerate(some.batch["leak_spans"].to_pylist()) if own}
-        if not changed:
-            return [texts]
-        found = words(some.data, some.offsets)
-        out = texts.to_pylist()
-        for k, own in changed.items():
-            whole, at, left = some.text(k), 0, []
-            for span in own:
-                a, b = int(found.bounds[k]) + span["start"], int(found.bounds[k]) + span["end"] - 1
-                left.append(whole[at : found.starts[a] - some.offsets[k]])
-                at = int(found.ends[b] - some.offsets[k])
-            out[k] = b"".join([*left, whole[at:]]).decode()
-        return [pa.array(out, texts.type)]
-
-    return with_text_columns(kept, [StructField(text, StringType())], compute, text).select(*(f"`{c}`" for c in df.columns))
+    found = find_leaks(df, items, text=text, window=window, cut=True)
+    return found.where(covered_words() <= most_covered * F.col("leak_words")).select(*(f"`{c}`" for c in df.columns))

@@ -133,21 +133,21 @@ def find_secrets(df: DataFrame, formats: dict[str, Format], text: str = "text",
 
 def mask_secrets(df: DataFrame, text: str = "text", mask: str = MASK) -> DataFrame:
     """``df`` with every credential in its texts replaced by ``mask``; other texts stay as they are, NULL ones too."""
-    found = find_secrets(df, learn_formats(df, text), text, keep_text=True)
+    formats = learn_formats(df, text)
 
     def compute(some: Texts) -> list[pa.Array]:
         texts = some.batch.column(some.batch.schema.names[-1])
-        changed = {k: x for k, x in enumerate(some.batch["secrets"].to_pylist()) if x}
-        if not changed:
-            return [texts]
-        out = texts.to_pylist()
-        for k, spans in changed.items():
+        changed = {}
+        for k in worth_reading(some):
+            whole = some.text(k).decode("utf-8", "replace")
+            known = pattern_spans(whole)
             left, at = [], 0
-            for a, b in sorted((x["value"], x["end"]) for x in spans):
+            for a, b in sorted((value, end) for _, _, end, value in known + format_spans(whole, formats, known)):
                 if a >= at:
-                    left += [out[k][at:a], mask]
+                    left += [whole[at:a], mask]
                 at = max(at, b)
-            out[k] = "".join([*left, out[k][at:]])
-        return [pa.array(out, texts.type)]
+            if left:
+                changed[k] = "".join([*left, whole[at:]])
+        return [pa.array([changed.get(k, x) for k, x in enumerate(texts.to_pylist())], texts.type) if changed else texts]
 
-    return with_text_columns(found, [StructField(text, StringType())], compute, text).select(*(f"`{c}`" for c in df.columns))
+    return with_text_columns(df, [StructField(text, StringType())], compute, text).select(*(f"`{c}`" for c in df.columns))

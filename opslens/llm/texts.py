@@ -1,4 +1,4 @@
-"""Run vectorised code over a text column, a few megabytes at a time, and hash its words.
+"""Run vectorised code over a text column, half a megabyte at a time, and hash its words.
 
 Texts reach Python as Arrow buffers of UTF-8 bytes. Work is done on slices of
 bounded size, so memory depends on the longest single text, never on how many
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 2 << 20
-SLICE_ROWS = 2000
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 1000
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True

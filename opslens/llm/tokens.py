@@ -17,7 +17,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 900_000
+REMEMBERED = 700_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _SIMPLE = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
