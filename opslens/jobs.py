@@ -22,10 +22,12 @@ from opslens.plans import dependencies as dependencies_plan
 from opslens.plans import estimates as estimates_plan
 from opslens.plans import failures as failures_plan
 from opslens.plans import forecast as forecast_plan
+from opslens.plans import profile as profile_plan
 from opslens.plans import querylog as querylog_plan
 from opslens.plans import results as results_plan
 from opslens.plans import rules as rules_plan
 from opslens.plans import tables as tables_plan
+from opslens.plans import timeline as timeline_plan
 from opslens.plans import schedule as schedule_plan
 from opslens.plans import scoped as scoped_plan
 from opslens.sources import csv_io, files
@@ -251,6 +253,31 @@ def approx_run_cost_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return cost_plan.approx_run_cost_quantiles(t("billing_usage"), t("list_prices"))
 
 
+def team_chargeback(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's whole net cost charged to teams: their tagged usage plus a share of the untagged."""
+    t = TableSet(spark, base)
+    return cost_plan.team_chargeback(t("billing_usage"), t("list_prices"))
+
+
+# --- when runs were active ---------------------------------------------------
+
+
+def run_timeline_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches missing from the middle of each run's timeline, and those where its periods overlap."""
+    return timeline_plan.run_timeline_anomalies(TableSet(spark, base)("run_timeline"))
+
+
+def peak_concurrent_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The most runs active at one moment, per workspace and day, to size pools and quotas."""
+    return timeline_plan.peak_concurrent_runs(TableSet(spark, base)("run_timeline"))
+
+
+def run_billing_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Runs billed without a timeline, never billed, or billed while they weren't active."""
+    t = TableSet(spark, base)
+    return timeline_plan.run_billing_audit(t("billing_usage"), t("run_timeline"))
+
+
 # --- run schedules -----------------------------------------------------------
 
 
@@ -358,6 +385,11 @@ def rule_result_freshness(spark: SparkSession, base: str) -> DataFrame:
     return results_plan.rule_result_freshness(_results(spark, base))
 
 
+def rule_flag_rate_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a rule flags far more or fewer rows of a location than it usually does."""
+    return results_plan.rule_flag_rate_shift(_results(spark, base))
+
+
 # --- query-log analytics -----------------------------------------------------
 
 
@@ -393,6 +425,11 @@ def table_lineage_closure(spark: SparkSession, base: str) -> DataFrame:
     return querylog_plan.table_lineage_closure(_log(spark, base))
 
 
+def statement_shapes(spark: SparkSession, base: str) -> DataFrame:
+    """Which kinds of statement, whatever their literals and layout, take the most time and fail most."""
+    return querylog_plan.statement_shapes(_log(spark, base))
+
+
 def _scoped_runs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     t = TableSet(spark, base)
     return scoped_plan.run_scoped_queries(
@@ -445,6 +482,11 @@ def dependency_compatibility(spark: SparkSession, base: str) -> DataFrame:
     return dependencies_plan.dependency_compatibility(dependencies_plan.dependency_inventory(manifests), packages)
 
 
+def repository_release_waves(spark: SparkSession, base: str) -> DataFrame:
+    """In which order repositories can be released, and which ones depend on each other in a circle."""
+    return dependencies_plan.repository_release_waves(TableSet(spark, base)("manifests"))
+
+
 # --- sources and sinks -------------------------------------------------------
 
 LEDGER_PARTITIONS = ["business_date", "business_group_location"]
@@ -521,6 +563,16 @@ def message_event_counts(spark: SparkSession, base: str) -> DataFrame:
     return events.message_event_counts(TableSet(spark, base)("messages"))
 
 
+def stream_run_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's latest event from the message stream; unreadable messages go to a side table."""
+    work = scratch_path(spark, "stream_run_status")
+    events.write_batches(_messages_stream(spark, base), events.run_events, f"{work}/parsed", f"{work}/checkpoint")
+    # A copy may arrive in a later batch than its first delivery.
+    parsed = spark.read.parquet(f"{work}/parsed").dropDuplicates(["partition_id", "offset"])
+    parsed.where(F.col("run_id").isNull()).select("partition_id", "offset").write.parquet(f"{work}/unreadable")
+    return events.run_status(parsed)
+
+
 def stream_usage_net_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Net billed quantity per run over the billing ledger read as a stream, records counted once."""
     usage = _table_stream(spark, base, "billing_usage")
@@ -572,3 +624,8 @@ def grouped_total(spark: SparkSession, base: str) -> DataFrame:
     """Posted amounts above 100 summed per location: the grouped-sum timing workload."""
     ledger = TableSet(spark, base)("ledger_entries")
     return tables_plan.grouped_total(ledger, "business_group_location", "amount", above=100, name="total_amount")
+
+
+def ledger_column_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing, blank, extreme and dominant values of every ledger column, for authors of rules."""
+    return profile_plan.column_profile(TableSet(spark, base)("ledger_entries"))

@@ -552,6 +552,37 @@ def job_cost_by_month(usage: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def team_chargeback(usage: DataFrame, prices: DataFrame, tag: str = "team") -> DataFrame:
+    """Per month and team: the cost of its own tagged usage, its share of the untagged cost, and both together.
+
+    The untagged cost of a month is shared in proportion to the teams' own costs. Where these
+    sum to 0, or no team used anything, it stays in a row of its own with a NULL team.
+    Records are summed per month and team before anything is shared.
+    """
+    team = F.lower(F.trim(_tag("custom_tags", tag)))
+    records = usage.dropDuplicates(["record_id"]).select(
+        "record_id",
+        F.trunc("usage_date", "month").alias("month"),
+        F.when(team != "", team).alias("team"),
+        "sku_name",
+        "usage_start_time",
+        "usage_quantity",
+    )
+    costs = _priced_records(records, prices, ["month", "team"]).groupBy("month", "team").agg(
+        F.coalesce(F.sum("usage_usd"), F.lit(0)).cast("decimal(38,12)").alias("direct_usd")
+    )
+    month = Window.partitionBy("month")
+    tagged = F.col("team").isNotNull()
+    totals = costs.withColumn("_own", F.coalesce(F.sum(F.when(tagged, F.col("direct_usd"))).over(month), F.lit(0))).withColumn(
+        "_open", F.coalesce(F.sum(F.when(~tagged, F.col("direct_usd"))).over(month), F.lit(0))
+    )
+    direct, own = F.col("direct_usd").cast("double"), F.col("_own").cast("double")
+    shared = F.when(F.col("_own") == 0, F.lit(0.0)).otherwise(F.col("_open").cast("double") * direct / own)
+    return totals.where(tagged | (F.col("_own") == 0)).select(
+        "month", "team", "direct_usd", shared.alias("shared_usd"), (direct + shared).alias("total_usd")
+    )
+
+
 def approx_distinct_runs_by_sku_day(usage: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per usage day and SKU: approximate distinct runs (near exact for small groups) and the exact row count."""
     return usage.groupBy("usage_date", "sku_name").agg(

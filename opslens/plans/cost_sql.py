@@ -341,3 +341,22 @@ UNION ALL
 SELECT u.sku_name, 'after_last', last_e, last_use FROM u JOIN ps ON ps.sku_name = u.sku_name
 WHERE last_e < TIMESTAMP '9999-12-31 00:00:00' AND last_use > last_e
 """
+
+TEAM_CHARGEBACK_SQL = f"""
+WITH {_USD_PRICES},
+r AS (SELECT DISTINCT ON (record_id) * FROM billing_usage), {_priced("r", "pr")},
+c AS (
+  SELECT date_trunc('month', usage_date)::DATE AS month, nullif(lower(trim(custom_tags['team'])), '') AS team,
+         coalesce(sum(usage_usd), 0)::DECIMAL(38,12) AS direct_usd
+  FROM pr GROUP BY ALL
+),
+m AS (
+  SELECT month, coalesce(sum(direct_usd) FILTER (WHERE team IS NOT NULL), 0) AS own,
+         coalesce(sum(direct_usd) FILTER (WHERE team IS NULL), 0) AS open
+  FROM c GROUP BY month
+)
+SELECT month, team, direct_usd,
+       CASE WHEN own = 0 THEN 0.0::DOUBLE ELSE open::DOUBLE * direct_usd::DOUBLE / own::DOUBLE END AS shared_usd,
+       direct_usd::DOUBLE + CASE WHEN own = 0 THEN 0.0 ELSE open::DOUBLE * direct_usd::DOUBLE / own::DOUBLE END AS total_usd
+FROM c JOIN m USING (month) WHERE team IS NOT NULL OR own = 0
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import utc_day
-from opslens.functions.sqltext import insert_target, quoted_equality, table_references, watched_column_uses
+from opslens.functions.sqltext import insert_target, quoted_equality, statement_shape, table_references, watched_column_uses
 from opslens.operators.graph import transitive_closure
 
 WATCHED_COLUMNS = ["status", "amount", "business_date", "currency"]
@@ -94,3 +94,14 @@ def table_lineage_edges(log: DataFrame) -> DataFrame:
 def table_lineage_closure(log: DataFrame) -> DataFrame:
     """Every upstream table of each written table, directly or through other written tables."""
     return transitive_closure(table_lineage_edges(log), "table_name", "upstream_table")
+
+
+def statement_shapes(log: DataFrame) -> DataFrame:
+    """Statements that differ only in literals, comments and layout, with their use, time and failures."""
+    return log.groupBy(statement_shape(F.col("statement_text")).alias("shape")).agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_distinct("user_name").alias("users"),
+        F.count_if(~F.col("status").eqNullSafe("FINISHED")).alias("unfinished"),
+        F.sum("duration_ms").alias("total_ms"),
+        F.max("duration_ms").alias("longest_ms"),
+    )

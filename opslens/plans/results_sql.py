@@ -123,3 +123,19 @@ FROM dq_results
 WHERE snapshot IN ('table1', 'table2')
 GROUP BY rule_id, location
 """
+
+RULE_FLAG_RATE_SHIFT_SQL = """
+WITH d AS (
+  SELECT rule_id, location, result_date, sum(dq_count)::DOUBLE / sum(total_count)::DOUBLE AS flagged_ratio
+  FROM (SELECT DISTINCT * FROM dq_results
+        WHERE snapshot = 'table1' AND total_count IS NOT NULL AND dq_count IS NOT NULL)
+  GROUP BY ALL HAVING sum(total_count) <> 0
+),
+u AS (SELECT *, median(flagged_ratio) OVER (PARTITION BY rule_id, location) AS usual_ratio FROM d),
+s AS (SELECT *, median(abs(flagged_ratio - usual_ratio)) OVER (PARTITION BY rule_id, location) AS spread FROM u)
+SELECT rule_id, location, result_date, flagged_ratio, usual_ratio,
+       CASE WHEN spread <> 0 THEN 0.6745 * (flagged_ratio - usual_ratio) / spread END AS score
+FROM s
+WHERE CASE WHEN spread = 0 THEN flagged_ratio <> usual_ratio
+           ELSE abs(0.6745 * (flagged_ratio - usual_ratio) / spread) > 3.5 END
+"""
