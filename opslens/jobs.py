@@ -82,6 +82,15 @@ def dq_rule_counts_incremental(spark: SparkSession, base: str, late_window_days:
     return spark.read.parquet(out).select("business_date", "ID", "Location", "total_count", "dq_count")
 
 
+def dq_flagged_entries(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger entries each rule flags, as a sorted CSV report with a header; failed rules go to a side table."""
+    report, failed = rules_plan.flagged_entries(spark, _rules(spark, base), base)
+    out = scratch_path(spark, "dq_flagged_entries")
+    csv_io.write_csv(report, f"{out}/report")
+    failed.write.parquet(f"{out}/failed_rules")
+    return csv_io.read_csv(spark, f"{out}/report", report.schema).orderBy("ID", "business_date", "entry_id")
+
+
 def expand_rule_templates(spark: SparkSession, base: str) -> DataFrame:
     return rules_plan.expand_rule_templates(_rules(spark, base))
 
