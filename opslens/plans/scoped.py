@@ -170,29 +170,37 @@ def run_scoped_queries(
         outcomes.clear()
         errors.clear()
 
+    # Statements name the tables themselves, so their views are replaced for each scope and put back at the end.
+    before = {name: spark.table(name) for name in known if spark.catalog.tableExists(name)}
     ordered = statement_scopes(log).orderBy("date_text", "location", "query_id")
-    for r in ordered.toLocalIterator(prefetchPartitions=True):
-        query_id, text = r["query_id"], r["statement_text"]
-        day = _as_date(r["date_text"])[1]
-        outcomes.append((query_id, day, r["location"]))
-        missing = sorted(set(r["tables"]) - set(known))
-        if text is None:
-            errors[query_id] = "statement is NULL"
-        elif missing:
-            errors[query_id] = f"table or view not found: {', '.join(missing)}"
-        else:
-            if scope != (r["date_text"], r["location"]):
-                scope = (r["date_text"], r["location"])
-                for name, df in known.items():
-                    scoped = scope_table(df, r["date_text"], r["location"], date_column, location_column)
-                    scoped.createOrReplaceTempView(name)
-            try:
-                pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
-            except Exception as exc:
-                errors[query_id] = error_text(exc)
-        if len(pending) >= batch or len(outcomes) >= 16 * batch:
-            flush()
-    flush()
+    try:
+        for r in ordered.toLocalIterator(prefetchPartitions=True):
+            query_id, text = r["query_id"], r["statement_text"]
+            day = _as_date(r["date_text"])[1]
+            outcomes.append((query_id, day, r["location"]))
+            missing = sorted(set(r["tables"]) - set(known))
+            if text is None:
+                errors[query_id] = "statement is NULL"
+            elif missing:
+                errors[query_id] = f"table or view not found: {', '.join(missing)}"
+            else:
+                if scope != (r["date_text"], r["location"]):
+                    scope = (r["date_text"], r["location"])
+                    for name, df in known.items():
+                        scoped = scope_table(df, r["date_text"], r["location"], date_column, location_column)
+                        scoped.createOrReplaceTempView(name)
+                try:
+                    pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
+                except Exception as exc:
+                    errors[query_id] = error_text(exc)
+            if len(pending) >= batch or len(outcomes) >= 16 * batch:
+                flush()
+        flush()
+    finally:
+        for name in known:
+            spark.catalog.dropTempView(name)
+            if name in before:
+                before[name].createOrReplaceTempView(name)
     return spark.read.parquet(results), spark.read.parquet(statements)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from opslens.plans import scoped
+from opslens.sources.tables import scratch_path
 
 
 def _ids(rows_json):
@@ -104,3 +105,14 @@ def test_outcome_summary_counts_each_statement_once_per_table(spark):
         # A command reads no table.
         ("bob", "(none)"): (1, 0, 1, 0, 0),
     }
+
+
+def test_views_of_the_session_are_left_as_they_were(spark, tiny):
+    ledger = spark.read.parquet(f"{tiny}/ledger_entries.parquet")
+    log = spark.read.parquet(f"{tiny}/query_log.parquet").limit(5)
+    ledger.createOrReplaceTempView("ledger_entries")
+    scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, scratch_path(spark, "views"))
+    assert spark.table("ledger_entries").count() == ledger.count()
+    spark.catalog.dropTempView("ledger_entries")
+    scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, scratch_path(spark, "views"))
+    assert not spark.catalog.tableExists("ledger_entries")
