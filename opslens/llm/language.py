@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from opslens.llm.texts import Texts, slices, with_text_columns
 
@@ -169,3 +169,9 @@ def identify(df: DataFrame, profiles: Profiles, text: str = "text", size: int =
 
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
     return with_text_columns(df, fields, compute, text, keep_text)
+
+
+def with_letters(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text has a letter of any script."""
+    found = with_text_columns(df, [StructField("_lettered", BooleanType())], lambda some: [pa.array(grams(some)[2])], text, True)
+    return found.where("_lettered").select(*(f"`{c}`" for c in df.columns))
