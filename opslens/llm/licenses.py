@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Label, keyword in lower case, pattern of the name. More specific names stand before those that they contain.
+#: Label, keyword in lower case with one blank for any blanks and hyphens, pattern of the name. More specific names stand before those that they contain.
 LICENSES = [
     ("agpl-3.0", "affero", r"(?:gnu\s+)?affero\s+general\s+public\s+licen[sc]e,?(?:\s+\(agpl\))?,?\s+(?:version\s+|v\.?\s*)?3(?:\.0)?"),
     ("agpl", "affero", r"(?:gnu\s+)?affero\s+general\s+public\s+licen[sc]e"),
@@ -43,16 +43,16 @@ LICENSES = [
     ("bsd-2-clause", "bsd", r"(?:2|two)[\s-]clause\s+bsd|(?:simplified|freebsd)\s+bsd|bsd[\s-]2[\s-]clause"),
     ("0bsd", "bsd", r"(?:0|zero)[\s-]clause\s+bsd|0bsd"),
     ("bsd", "bsd", r"bsd\s+licen[sc]e"),
-    ("cc-by-nc-sa-4.0", "nc-sa", r"cc[\s-]by[\s-]nc[\s-]sa[\s-]4\.0"),
-    ("cc-by-nc-nd-4.0", "nc-nd", r"cc[\s-]by[\s-]nc[\s-]nd[\s-]4\.0"),
-    ("cc-by-nc-sa", "nc-sa", r"cc[\s-]by[\s-]nc[\s-]sa"),
-    ("cc-by-nc-nd", "nc-nd", r"cc[\s-]by[\s-]nc[\s-]nd"),
-    ("cc-by-nc-4.0", "by-nc", r"cc[\s-]by[\s-]nc[\s-]4\.0"),
-    ("cc-by-nc", "by-nc", r"cc[\s-]by[\s-]nc"),
-    ("cc-by-sa-4.0", "by-sa", r"cc[\s-]by[\s-]sa[\s-]4\.0"),
-    ("cc-by-sa-3.0", "by-sa", r"cc[\s-]by[\s-]sa[\s-]3\.0"),
-    ("cc-by-sa", "by-sa", r"cc[\s-]by[\s-]sa"),
-    ("cc-by-nd", "by-nd", r"cc[\s-]by[\s-]nd"),
+    ("cc-by-nc-sa-4.0", "nc sa", r"cc[\s-]by[\s-]nc[\s-]sa[\s-]4\.0"),
+    ("cc-by-nc-nd-4.0", "nc nd", r"cc[\s-]by[\s-]nc[\s-]nd[\s-]4\.0"),
+    ("cc-by-nc-sa", "nc sa", r"cc[\s-]by[\s-]nc[\s-]sa"),
+    ("cc-by-nc-nd", "nc nd", r"cc[\s-]by[\s-]nc[\s-]nd"),
+    ("cc-by-nc-4.0", "by nc", r"cc[\s-]by[\s-]nc[\s-]4\.0"),
+    ("cc-by-nc", "by nc", r"cc[\s-]by[\s-]nc"),
+    ("cc-by-sa-4.0", "by sa", r"cc[\s-]by[\s-]sa[\s-]4\.0"),
+    ("cc-by-sa-3.0", "by sa", r"cc[\s-]by[\s-]sa[\s-]3\.0"),
+    ("cc-by-sa", "by sa", r"cc[\s-]by[\s-]sa"),
+    ("cc-by-nd", "by nd", r"cc[\s-]by[\s-]nd"),
     ("cc-by-4.0", "cc", r"cc[\s-]by[\s-]4\.0"),
     ("cc-by-3.0", "cc", r"cc[\s-]by[\s-]3\.0"),
     ("cc0-1.0", "cc0", r"cc0(?:[\s-]1\.0)?"),
@@ -89,7 +89,9 @@ PHRASES = [(("mit", "license"), "mit"), (("apache", "license"), "apache"), (("ge
 _WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 _ASCII = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Without any of these a text holds no keyword that a rule can match; finding them is much cheaper than trying the rules.
-_HINTS = ("licen", "gpl", "cc by", "cc-by", "cc0", "spdx", "mit no", "bsd", "wtfpl", "apache")
+_HINTS = ("licen", "gpl", "cc0", "spdx", "bsd", "wtfpl", "apache")
+#: The same for what can be broken over lines: a word to look for first, and the pattern.
+_SPACED_HINTS = [("cc", r"cc[\s-]by"), ("attribution", r"mit\s+no\s+attribution")]
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
@@ -109,7 +111,7 @@ def _rule_array() -> Column:
 
 def _detected(text: Column, lower: Column) -> Column:
     """Labels and best score of all rules, each tried on what stronger rules have left of the text."""
-    tried = F.filter(_rule_array(), lambda r: F.contains(lower, r["word"]))
+    tried = F.transform(F.array(F.regexp_replace(lower, r"[\s-]+", " ")), lambda plain: F.filter(_rule_array(), lambda r: F.contains(plain, r["word"])))[0]
     start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
 
     def apply(state: Column, r: Column) -> Column:
@@ -149,6 +151,8 @@ def find_licenses(df: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     lower = F.translate(whole, *_ASCII)
     hinted = functools.reduce(Column.__or__, (F.contains(F.lower(whole), F.lit(x)) for x in _HINTS))
+    for word, pattern in _SPACED_HINTS:
+        hinted |= F.contains(lower, F.lit(word)) & F.regexp_like(lower, F.lit(pattern))
     words = F.regexp_extract_all(lower, F.lit(f"[{_WORD}]+"), F.lit(0))
     phrased = F.regexp_like(whole, F.lit("(?i)license"))
     found = df.select(

@@ -111,3 +111,18 @@ def test_license_rules(spark, odd_documents, no_documents):
     assert (odd[1], odd[2], odd[3], odd[4], odd[6]) == (0, 0, 0, 7, 60_000)
     assert licenses.find_licenses(no_documents).count() == 0
     assert len(licenses.rules()) > 200
+
+
+def _labels(spark, texts):
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [(r["labels"], r["score"]) for r in found.orderBy("doc_id").collect()]
+
+
+def test_license_names_broken_over_lines(spark):
+    names = {
+        "GNU General\nPublic License version 3": "gpl-3.0", "Creative\n  Commons Attribution License": "cc", "GNU Free\nDocumentation License": "gfdl",
+        "SIL Open\n\tFont License": "ofl-1.1", "Open\r\nDatabase License": "odbl", "CC\nBY\nSA\n4.0": "cc-by-sa-4.0", "MIT\nNo Attribution": "mit-0",
+        "European\nUnion Public Licence": "eupl", "Python\nSoftware Foundation License": "psf", "Library\nGeneral Public License": "lgpl-2.0",
+    }
+    found = _labels(spark, names)
+    assert [name for name, (labels, _) in zip(names.values(), found, strict=True) if name not in labels] == []
