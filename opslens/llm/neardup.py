@@ -4,9 +4,14 @@ A shingle is five words in a row. It weighs more the more often it stands in its
 and a little less if a large share of all texts have it. Sixty-four samples are drawn
 from each text such that two texts draw the same one with a chance equal to their
 weighted Jaccard similarity. Texts that agree in all samples of a band meet in a
-bucket. There each is compared with two members chosen by hash, which is linear in the
-bucket's size, as different bands choose different ones. A pair is a link if its exact
-weighted Jaccard similarity reaches the threshold; linked texts form classes.
+bucket. In a small bucket all pairs are compared. In a larger one each text is compared
+with two members chosen by hash, which is linear in the bucket's size. A pair is a link
+if its exact weighted Jaccard similarity reaches the threshold; linked texts form classes.
+
+Texts made from one template fill large buckets without being near each other, and near
+pairs hide among them. So a large bucket whose members are not all linked is split by
+further samples, less those that most of its members share, until every bucket is small
+or all linked.
 
 Equal texts are one node from the start, however many copies there are.
 """
@@ -28,6 +33,12 @@ THRESHOLD = 0.8
 BANDS, ROWS = 16, 4
 #: Pairs whose samples agree less than this are not compared further; four standard errors below the threshold.
 LEAST_AGREEMENT = 0.6
+#: All pairs are compared in buckets of up to so many texts.
+SMALL = 8
+#: Samples that large buckets are split by. A pair at the threshold in a template of similarity 0.75 shares seven that others lack.
+FURTHER = 256
+#: What most of so many members of a bucket have counts as shared by most of all.
+ASKED = 9
 #: Shingles are counted in so many bits of their hash, so the counts have a fixed size.
 COUNT_BITS = 18
 #: Shingles of a larger share of all texts than this weigh less, down to ``LEAST_IDF`` for one that all have.
@@ -43,6 +54,7 @@ _LOG_C = np.log(_random.gamma(2.0, 1.0, _TABLE)).astype(np.float32)
 _SHIFT = _random.random(_TABLE, np.float32)
 _UNIT = _LOG_C + _RATE * _SHIFT - _RATE  # the scheme's rank for a weight of 1
 _FACTORS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+_FURTHER_FACTORS = mix(np.arange(_SAMPLES + 1, _SAMPLES + FURTHER + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -110,13 +122,14 @@ def weigh(own: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, (1 + np.log(times)).astype(np.float32) * idf[_bucket(distinct)]
 
 
-def draw(distinct: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The samples of a text with shingles, as hashes; ties go to the smaller shingle."""
-    best = np.full(_SAMPLES, np.inf, np.float32)
-    drawn = np.zeros(_SAMPLES, np.uint64)
+def draw(distinct: np.ndarray, weight: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
+    """A sample for each factor of a text with shingles, as hashes; ties go to the smaller shingle."""
+    samples = np.arange(len(factors))
+    best = np.full(len(factors), np.inf, np.float32)
+    drawn = np.zeros(len(factors), np.uint64)
     for a in range(0, len(distinct), 1 << 14):  # a very long text in parts
         own, log_w = distinct[a : a + (1 << 14)], np.log(weight[a : a + (1 << 14)])
-        at = (own[None, :] * _FACTORS[:, None]) >> np.uint64(48)
+        at = (own[None, :] * factors[:, None]) >> np.uint64(48)
         rank = _UNIT[at]
         other = np.flatnonzero(log_w)
         if len(other):
@@ -124,8 +137,8 @@ def draw(distinct: np.ndarray, weight: np.ndarray) -> np.ndarray:
             step = np.floor(log_w[other] / _RATE[i] + _SHIFT[i])
             rank[:, other] = _LOG_C[i] - _RATE[i] * (step - _SHIFT[i]) - _RATE[i]
         first = rank.argmin(1)
-        least = rank[np.arange(_SAMPLES), first]
-        i = at[np.arange(_SAMPLES), first]
+        least = rank[samples, first]
+        i = at[samples, first]
         step = np.floor(log_w[first] / _RATE[i] + _SHIFT[i]).astype(np.int64)
         better = least < best
         drawn[better] = mix(own[first] + step.astype(np.uint64) * _STEP)[better]
@@ -148,19 +161,40 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``(a, b, agreement)`` for texts that meet in a bucket with one of its two chosen members."""
-    members = nodes.select("key", F.posexplode("bands").alias("band", "value"))
-    order = F.struct(F.xxhash64("key", "band", "value"), "key")
-    chosen = members.groupBy("band", "value").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last")
-    chosen = chosen.select("band", "value", F.explode(F.array("first.key", "last.key")).alias("other"))
-    pairs = members.join(chosen, ["band", "value"]).where("key <> other")
-    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+def candidate_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(a, b, agreement)`` for texts that meet in a small bucket, or in a large one with one of its two chosen members."""
+    order = F.struct(F.xxhash64("key", "bucket"), "key")
+    chosen = members.groupBy("bucket").agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = chosen.select("bucket", F.explode(F.array("first.key", "last.key")).alias("other"))
+    small = members.join(chosen.where(F.col("n").between(4, SMALL)).select("bucket"), "bucket")  # of three, two chosen ones make all pairs
+    pairs = members.join(others, "bucket").select("key", "other").union(small.join(small.withColumnRenamed("key", "other"), "bucket").where("key < other").select("key", "other"))
+    pairs = pairs.where("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
     samples = lambda name: nodes.select(F.col("key").alias(name), F.col("samples").alias(f"{name}_samples"))
     agree = F.aggregate(F.zip_with("a_samples", "b_samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return pairs.join(samples("a"), "a").join(samples("b"), "b").select("a", "b", (agree / _SAMPLES).alias("agreement")).where(F.col("agreement") >= LEAST_AGREEMENT)
 
 
+def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``(bucket, key, n)``: the members of large buckets that are not all linked, and how many the bucket has."""
+    large = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL)
+    large = members.join(large, "bucket")
+    if roots is None:
+        return large
+    rooted = large.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", F.coalesce("root", "key").alias("root"))
+    apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return large.join(apart.select("bucket"), "bucket")
+
+
+def less_common(members: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``(bucket, key, drawn)``: what was drawn from each member, less what most members of the bucket share."""
+    asked = [F.min(F.struct(F.xxhash64("key", "bucket", F.lit(k)), "key"))["key"] for k in range(ASKED)]
+    shown = members.groupBy("bucket").agg(F.array(*asked).alias("keys")).select("bucket", F.explode("keys").alias("key"))
+    shown = shown.join(drawn, "key").select("bucket", F.explode("drawn").alias("x")).groupBy("bucket", "x").agg(F.count(F.lit(1)).alias("n"))
+    common = shown.where(F.col("n") > ASKED // 2).groupBy("bucket").agg(F.collect_list("x").alias("common"))
+    own = members.select("bucket", "key").join(common, "bucket", "left").join(drawn, "key")
+    return own.select("bucket", "key", F.array_except("drawn", F.coalesce("common", F.array().cast("array<long>"))).alias("drawn"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs, with all their columns, whose exact similarity reaches the threshold."""
     sent = pairs.sparkSession.sparkContext.broadcast(idf)
@@ -200,6 +234,15 @@ def contract(links: DataFrame) -> DataFrame | None:
     return roots
 
 
+def _between(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are not in one class yet."""
+    if roots is None:
+        return pairs.select("a", "b")
+    to = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    both = pairs.join(to("a"), "a", "left").join(to("b"), "b", "left")
+    return both.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+
 def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """``(doc_id, key)`` of every row, and for every text's ``key`` its smallest ``doc_id`` and the ``root`` of its class."""
     spark: SparkSession = docs.sparkSession
@@ -224,22 +267,45 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     rows = _written(rows, "samples")
     nodes = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples"))
     nodes = _written(nodes, "nodes")
-    pairs = _written(candidate_pairs(nodes), "pairs")
+    members = nodes.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
+    pairs = _written(candidate_pairs(members, nodes), "pairs")
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        first = keys.distinct().join(nodes.select("key", F.col("doc_id").alias("of")), "key")
+        found = keyed.join(first, "key").where(F.col("doc_id").eqNullSafe(F.col("of"))).select("key", "text").dropDuplicates(["key"])
+        return _written(found, "texts")
 
-    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key").join(nodes.select("key", F.col("doc_id").alias("of")), "key")
-    texts = keyed.join(involved, "key").where(F.col("doc_id").eqNullSafe(F.col("of"))).select("key", "text").dropDuplicates(["key"])
-    texts = _written(texts, "texts")
+    texts = texts_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b")))
 
     # first each text's likeliest partner; then the pairs that could still join two classes
     likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
     links = _written(confirmed(likeliest, texts, idf, threshold), "confirmed")
+    left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), contract(links))
+    links = _written(links.union(confirmed(left, texts, idf, threshold).select(*links.columns)), "confirmed")
     roots = contract(links)
-    left = pairs.join(likeliest, ["a", "b"], "left_anti")
-    if roots is not None:
-        to = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        left = left.join(to("a"), "a", "left").join(to("b"), "b", "left")
-        left = left.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-    roots = contract(links.union(confirmed(left.select("a", "b"), texts, idf, threshold).select(*links.columns)))
+
+    members = _written(unsettled(members, roots), "members")
+    if not members.isEmpty():
+        texts = texts_of(members.select("key"))
+
+        def further(some: Texts) -> list[pa.Array]:
+            places = np.arange(FURTHER, dtype=np.uint64) * _STEP
+            return [pa.array([mix(draw(*weigh(own, sent.value), _FURTHER_FACTORS) + places).view(np.int64) for own in shingles(some)], pa.list_(pa.int64()))]
+
+        drawn = _written(with_text_columns(texts, [StructField("drawn", ArrayType(LongType()))], further), "drawn")
+        # what a text's largest bucket shares is left out for good; all else that it has puts it into a bucket
+        largest = members.groupBy("key").agg(F.max_by("bucket", F.struct("n", "bucket")).alias("bucket"))
+        drawn = _written(less_common(largest, drawn).select("key", "drawn"), "drawn")
+        members = drawn.select("key", F.explode("drawn").alias("bucket"))
+    while not members.isEmpty():
+        found = _written(_between(candidate_pairs(members, nodes), roots), "pairs")
+        if not found.isEmpty():
+            links = _written(links.union(confirmed(found, texts, idf, threshold).select(*links.columns)), "confirmed")
+            roots = contract(links)
+        # from here on each member of a bucket goes to one smaller bucket, so the rows do not grow
+        rest = less_common(_written(unsettled(members, roots), "members"), drawn)
+        smaller = F.array_min(F.transform("drawn", lambda x: F.xxhash64("bucket", x)))
+        members = _written(rest.select("key", smaller.alias("bucket")).where("bucket is not null"), "members")
 
     classes = nodes.select("key", "doc_id", F.col("key").alias("root"))
     if roots is not None:

@@ -39,6 +39,18 @@ def test_near_duplicates_equal_brute_force_classes(spark):
     assert {r["doc_id"]: r["class_size"] for r in found} == {k: root.count(r) for k, r in enumerate(root)}
 
 
+def test_near_pairs_are_found_among_thousands_of_texts_from_one_template(spark):
+    made_up = random.Random(11)
+    fresh = lambda n: [f"w{made_up.randrange(10**9)}" for _ in range(n)]
+    template = fresh(150)
+    texts = [template + fresh(20) for _ in range(2000)]  # a similarity of about 0.75 to each other
+    pairs = {2000 + k: k * 50 for k in range(40)}
+    texts += [texts[k][:157] + fresh(13) for k in pairs.values()]  # about 0.82 to one of them
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs.repartition(8)).collect()}
+    assert found == {k: pairs.get(k, k) for k in range(len(texts))}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(1)
     agreed, wanted = [], []
