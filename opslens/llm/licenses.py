@@ -25,6 +25,7 @@ LICENSES = [
     ("lgpl-2.0", "library general", r"(?:gnu\s+)?library\s+general\s+public\s+licen[sc]e"),
     ("lgpl-3.0", "lgpl", r"lgpl[\s-]*v?3(?:\.0)?"),
     ("lgpl-2.1", "lgpl", r"lgpl[\s-]*v?2\.1"),
+    ("lgpl-2.0", "lgpl", r"lgpl[\s-]*v?2(?:\.0)?"),
     ("lgpl", "lgpl", r"lgpl"),
     ("gpl-3.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?(?:\s+\(gpl\))?,?\s+(?:version\s+|v\.?\s*)?3(?:\.0)?"),
     ("gpl-2.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?(?:\s+\(gpl\))?,?\s+(?:version\s+|v\.?\s*)?2(?:\.0)?"),
@@ -75,10 +76,71 @@ LICENSES = [
     ("wtfpl", "wtfpl", r"wtfpl"),
 ]
 
+#: The same with the SPDX identifier as the pattern. These are only looked for in tags and grants, as some are common words.
+IDENTIFIERS = [
+    ("agpl-3.0", "agpl", r"agpl-3\.0"),
+    ("agpl", "agpl", r"agpl-1\.0"),
+    ("lgpl-3.0", "lgpl", r"lgpl-3\.0"),
+    ("lgpl-2.1", "lgpl", r"lgpl-2\.1"),
+    ("lgpl-2.0", "lgpl", r"lgpl-2\.0"),
+    ("gpl-3.0", "gpl", r"gpl-3\.0"),
+    ("gpl-2.0", "gpl", r"gpl-2\.0"),
+    ("gpl", "gpl", r"gpl-1\.0"),
+    ("gfdl", "gfdl", r"gfdl-1\.[1-3]"),
+    ("apache-2.0", "apache", r"apache-2\.0"),
+    ("apache-1.1", "apache", r"apache-1\.1"),
+    ("apache", "apache", r"apache-1\.0"),
+    ("mit-0", "mit", r"mit-0"),
+    ("mit", "mit", r"mit"),
+    ("x11", "x11", r"x11"),
+    ("bsd-4-clause", "bsd", r"bsd-4-clause"),
+    ("bsd-3-clause", "bsd", r"bsd-3-clause"),
+    ("bsd-2-clause", "bsd", r"bsd-2-clause"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("cc-by-nc-sa-4.0", "nc sa", r"cc-by-nc-sa-4\.0"),
+    ("cc-by-nc-nd-4.0", "nc nd", r"cc-by-nc-nd-4\.0"),
+    ("cc-by-nc-sa", "nc sa", r"cc-by-nc-sa-[1-3]\.[05]"),
+    ("cc-by-nc-nd", "nc nd", r"cc-by-nc-nd-[1-3]\.[05]"),
+    ("cc-by-nc-4.0", "by nc", r"cc-by-nc-4\.0"),
+    ("cc-by-nc", "by nc", r"cc-by-nc-[1-3]\.[05]"),
+    ("cc-by-sa-4.0", "by sa", r"cc-by-sa-4\.0"),
+    ("cc-by-sa-3.0", "by sa", r"cc-by-sa-3\.0"),
+    ("cc-by-sa", "by sa", r"cc-by-sa-[12]\.[015]"),
+    ("cc-by-nd", "by nd", r"cc-by-nd-[1-4]\.[05]"),
+    ("cc-by-4.0", "cc by", r"cc-by-4\.0"),
+    ("cc-by-3.0", "cc by", r"cc-by-3\.0"),
+    ("cc", "cc by", r"cc-by-[12]\.[05]"),
+    ("cc0-1.0", "cc0", r"cc0-1\.0"),
+    ("mpl-2.0", "mpl", r"mpl-2\.0"),
+    ("mpl-1.1", "mpl", r"mpl-1\.1"),
+    ("mpl", "mpl", r"mpl-1\.0"),
+    ("epl-2.0", "epl", r"epl-2\.0"),
+    ("epl", "epl", r"epl-1\.0"),
+    ("eupl", "eupl", r"eupl-1\.[0-2]"),
+    ("cddl", "cddl", r"cddl-1\.[01]"),
+    ("isc", "isc", r"isc"),
+    ("zlib", "zlib", r"zlib"),
+    ("bsl-1.0", "bsl", r"bsl-1\.0"),
+    ("artistic", "artistic", r"artistic-[12]\.0"),
+    ("ofl-1.1", "ofl", r"ofl-1\.1"),
+    ("psf", "psf", r"psf-2\.0"),
+    ("psf", "python", r"python-2\.0"),
+    ("odbl", "odbl", r"odbl-1\.0"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+]
+
+#: An identifier's end, and what stands before one in a tag: also after "or" and "and", and with those before it taken out.
+_ID_END = r"(?:\+|-only|-or-later)?(?![.-]?\w)"
+_TAG = r"(?<=spdx-licen[sc]e-identifier:[\s(|]{0,20}|spdx-licen[sc]e-identifier:[\w.+()|\x20\t-]{0,200}[\x20\t)](?:or|and)[\x20\t(]{1,9})"
+_GRANT = r"(?:licen[sc]ed|released|distributed|available|published)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
+#: Forms of a mention by identifier, strongest first. In a tag only the identifier is matched, so others in it are found too.
+IDENTIFIER_FORMS = [(rf"(?=%s){_TAG}%s{_ID_END}", 1.0), (rf"{_GRANT}%s{_ID_END}", 0.9)]
+
 #: How a licence can be mentioned, strongest first: the words around its name, and how sure such a mention is.
 FORMS = [
     (r"spdx-licen[sc]e-identifier:\s*(?:%s)", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|published)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:%s)", 0.9),
+    (rf"{_GRANT}(?:%s)", 0.9),
     (r"(?:%s)\s+(?:as\s+published\s+by|for\s+more\s+details|terms\s+and\s+conditions)", 0.8),
     (r"(?:%s)", 0.6),
 ]
@@ -91,12 +153,14 @@ _ASCII = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Without any of these a text holds no keyword that a rule can match; finding them is much cheaper than trying the rules.
 _HINTS = ("licen", "gpl", "cc0", "spdx", "bsd", "wtfpl", "apache")
 #: The same for what can be broken over lines: a word to look for first, and the pattern.
-_SPACED_HINTS = [("cc", r"cc[\s-]by"), ("attribution", r"mit\s+no\s+attribution")]
+_SPACED_HINTS = [("cc", r"cc[\s-]by"), ("attribution", r"mit\s+no\s+attribution"), ("under", r"(?:released|distributed|available|published)\s+under\s")]
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
     """``(priority, label, keyword, pattern, score)`` of every rule; a lower number goes first."""
     ordered = [(label, word, form % name, score) for form, score in FORMS for label, word, name in LICENSES]
+    ordered += [(label, word, form.replace("%s", name), score) for form, score in IDENTIFIER_FORMS for label, word, name in IDENTIFIERS]
+    ordered.sort(key=lambda rule: -rule[3])  # names stay before identifiers of the same score
     return [(i, label, word, rf"(?i)(?<![{_WORD}])(?:{pattern})(?![{_WORD}])", score) for i, (label, word, pattern, score) in enumerate(ordered)]
 
 

@@ -126,3 +126,17 @@ def test_license_names_broken_over_lines(spark):
     }
     found = _labels(spark, names)
     assert [name for name, (labels, _) in zip(names.values(), found, strict=True) if name not in labels] == []
+
+
+def test_license_identifiers_in_tags_and_grants(spark):
+    own = {
+        "Apache-1.0": "apache", "AGPL-1.0": "agpl", "GPL-1.0": "gpl", "GFDL-1.3": "gfdl", "CC-BY-NC-SA-3.0": "cc-by-nc-sa", "CC-BY-NC-ND-3.0": "cc-by-nc-nd", "CC-BY-NC-3.0": "cc-by-nc",
+        "CC-BY-SA-2.0": "cc-by-sa", "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-2.0": "cc", "MPL-1.0": "mpl", "EPL-1.0": "epl", "EUPL-1.2": "eupl", "CDDL-1.0": "cddl", "Artistic-2.0": "artistic",
+        "PSF-2.0": "psf", "ODbL-1.0": "odbl",
+    }
+    same = {label for label, _, _ in licenses.LICENSES} - set(own.values()) - {"lgpl", "bsd"}  # these two have no identifier without a version
+    own |= {label.upper(): label for label in same}
+    tags = _labels(spark, [f"// SPDX-License-Identifier: {name}\nint x;" for name in own])
+    assert {name: found for name, found in zip(own, tags, strict=True) if found != ([own[name]], 1.0)} == {}
+    texts = ["Released under MIT.", "SPDX-License-Identifier: (Apache-2.0 OR ISC) AND MIT", "SPDX-License-Identifier: MPL-2.0-or-later", "permits the misc. zlib calls", "Published under ISC"]
+    assert _labels(spark, texts) == [(["mit"], 0.9), (["apache-2.0", "isc", "mit"], 1.0), (["mpl-2.0"], 1.0), ([], 0.0), (["isc"], 0.9)]
