@@ -1,8 +1,8 @@
 """Prepare the texts of a data set for training: one job for each operator, over whole tables.
 
 Every job takes a session and the folder of the tables ``documents`` (doc_id, text,
-lang), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text), and
-returns a DataFrame.
+lang, source), ``benchmark`` (item_id, text), ``conversations`` (conv_id, turn, role, text)
+and ``embeddings`` (vec_id, embedding), and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import chat, decontamination, language, licenses, neardup, packing, secrets, sharding, tokenfile, tokens
+from opslens.llm import alignment, chat, decontamination, divergence, language, licenses, neardup, packing, secrets, sharding, tokenfile, tokens, vectors
 from opslens.sources.tables import read_table, scratch_path
 
 SHARDS = 40
@@ -122,3 +122,23 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Every document's shard and place in it; shards have near-equal bytes and keep equal texts together."""
     dealt = sharding.shard_documents(_documents(spark, base), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How a byte-level and a word-piece tokenizer align on every document, and how usual its links are."""
+    with open(tokens.default_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    digest = {"groups_sha256": F.sha2("groups", 256)}
+    found = alignment.align_documents(_documents(spark, base), tokens.tokenizer_json(tokens.default_path("byte_bpe_50k.json")), model, digest)
+    return found.withColumn("groups_sha256", F.coalesce("groups_sha256", F.lit("")))
+
+
+def linked_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """How many vectors are near each vector, which component links join it to, and whether it is the one kept of that."""
+    found = vectors.link_vectors(read_table(spark, base, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Which sources of a language use other words than its others, and which words those are."""
+    return divergence.audit_sources(read_table(spark, base, "documents"))

@@ -75,7 +75,7 @@ class Texts:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[Texts]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[Texts]:
     """Cut record batches into slices of bounded size; a NULL text has no bytes."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
@@ -87,8 +87,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         first = 0
         while first < len(texts):
-            last = int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1
-            last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
+            last = int(np.searchsorted(at, at[first] + size, "right")) - 1
+            last = min(max(last, first + 1), first + rows, len(texts))
             yield Texts(batch.slice(first, last - first), data[at[first] : at[last]], at[first : last + 1] - at[first])
             first = last
 
@@ -132,16 +132,20 @@ class Words:
     bounds: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find and hash the words of all texts of a slice. ``bounds`` has one entry more than there are texts."""
-    inside = _WORD[data]
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of each run of bytes marked as ``inside``; a run ends where its text does."""
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
     begins[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    return np.flatnonzero(begins), np.flatnonzero(closes) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Find and hash the words of all texts of a slice. ``bounds`` has one entry more than there are texts."""
+    starts, ends = runs(_WORD[data], offsets)
     found = []
     done = 0
     while done < len(starts):  # a very long text is hashed in parts, each ending with a word

@@ -27,6 +27,14 @@ _BROKEN = re.compile(r"\s (?:\s|$)")
 #: The visible character that stands for each byte in the vocabularies of byte-level tokenizers.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SHOWN = {b: b for b in _VISIBLE} | {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_STANDS_FOR = {chr(shown): b for b, shown in _SHOWN.items()}
+
+
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for; a control token's name stands for itself."""
+    if all(c in _STANDS_FOR for c in entry):
+        return bytes(map(_STANDS_FOR.__getitem__, entry))
+    return entry.encode()
 
 
 def tokenizer_json(path: str) -> str:
