@@ -9,9 +9,11 @@ with two members chosen by hash, which is linear in the bucket's size. A pair is
 if its exact weighted Jaccard similarity reaches the threshold; linked texts form classes.
 
 Texts made from one template fill large buckets without being near each other, and near
-pairs hide among them. So a large bucket whose members are not all linked is split by
-further samples, less those that most of its members share, until every bucket is small
-or all linked.
+pairs hide among them. So the texts of large buckets that are not all linked are compared
+exactly, by what is rare in them. Of two texts that reach the threshold, at least one of the
+rarest shingles of the lighter one, a ninth of its weight, is among the rarest fifth of the
+other's. What a template gives to all of them lies outside that ninth unless they are near
+each other, and then they are linked already.
 
 Equal texts are one node from the start, however many copies there are.
 """
@@ -23,10 +25,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField
 
+from opslens.llm.components import contract, written
 from opslens.llm.texts import Texts, mix, slices, with_text_columns, words
-from opslens.sources.tables import scratch_path
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,10 +37,8 @@ BANDS, ROWS = 16, 4
 LEAST_AGREEMENT = 0.6
 #: All pairs are compared in buckets of up to so many texts.
 SMALL = 8
-#: Samples that large buckets are split by. A pair at the threshold in a template of similarity 0.75 shares seven that others lack.
-FURTHER = 256
-#: What most of so many members of a bucket have counts as shared by most of all.
-ASKED = 9
+#: Rounding that single precision may add to a share of a text's weight.
+SLACK = 1e-4
 #: Shingles are counted in so many bits of their hash, so the counts have a fixed size.
 COUNT_BITS = 18
 #: Shingles of a larger share of all texts than this weigh less, down to ``LEAST_IDF`` for one that all have.
@@ -54,7 +54,6 @@ _LOG_C = np.log(_random.gamma(2.0, 1.0, _TABLE)).astype(np.float32)
 _SHIFT = _random.random(_TABLE, np.float32)
 _UNIT = _LOG_C + _RATE * _SHIFT - _RATE  # the scheme's rank for a weight of 1
 _FACTORS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-_FURTHER_FACTORS = mix(np.arange(_SAMPLES + 1, _SAMPLES + FURTHER + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -83,8 +82,8 @@ def _bucket(shingle: np.ndarray) -> np.ndarray:
     return (shingle >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def shingle_weights(df: DataFrame, text: str = "text") -> np.ndarray:
-    """A weight for each hashed shingle bucket, by the share of all texts with words that have it.
+def shingle_counts(df: DataFrame, text: str = "text") -> np.ndarray:
+    """How many texts have a shingle of each hashed bucket, and last the number of all texts with words.
 
     Every task adds up counts of a fixed size; the driver gets ``partial`` sums of them.
     """
@@ -111,6 +110,12 @@ def shingle_weights(df: DataFrame, text: str = "text") -> np.ndarray:
     total = np.zeros(size, np.int64)
     for row in counted.repartition(partial, "part").mapInArrow(add, "counts binary").toLocalIterator():
         total += np.frombuffer(row["counts"], np.int64)
+    return total
+
+
+def shingle_weights(df: DataFrame, text: str = "text") -> np.ndarray:
+    """A weight for each hashed shingle bucket, by the share of all texts with words that have it."""
+    total = shingle_counts(df, text)
     share = total[:-1] / max(1, total[-1])
     common = np.log(np.maximum(share, COMMON) / COMMON) / np.log(1 / COMMON)
     return (1 - (1 - LEAST_IDF) * common).astype(np.float32)
@@ -154,13 +159,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / joint if joint else 0.0
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared folder: nothing before it is computed again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def candidate_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(a, b, agreement)`` for texts that meet in a small bucket, or in a large one with one of its two chosen members."""
     order = F.struct(F.xxhash64("key", "bucket"), "key")
@@ -168,7 +166,11 @@ def candidate_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     others = chosen.select("bucket", F.explode(F.array("first.key", "last.key")).alias("other"))
     small = members.join(chosen.where(F.col("n").between(4, SMALL)).select("bucket"), "bucket")  # of three, two chosen ones make all pairs
     pairs = members.join(others, "bucket").select("key", "other").union(small.join(small.withColumnRenamed("key", "other"), "bucket").where("key < other").select("key", "other"))
-    pairs = pairs.where("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    return _agreeing(pairs.where("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), nodes)
+
+
+def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose samples agree well enough, with their ``agreement``."""
     samples = lambda name: nodes.select(F.col("key").alias(name), F.col("samples").alias(f"{name}_samples"))
     agree = F.aggregate(F.zip_with("a_samples", "b_samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return pairs.join(samples("a"), "a").join(samples("b"), "b").select("a", "b", (agree / _SAMPLES).alias("agreement")).where(F.col("agreement") >= LEAST_AGREEMENT)
@@ -185,14 +187,47 @@ def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     return large.join(apart.select("bucket"), "bucket")
 
 
-def less_common(members: DataFrame, drawn: DataFrame) -> DataFrame:
-    """``(bucket, key, drawn)``: what was drawn from each member, less what most members of the bucket share."""
-    asked = [F.min(F.struct(F.xxhash64("key", "bucket", F.lit(k)), "key"))["key"] for k in range(ASKED)]
-    shown = members.groupBy("bucket").agg(F.array(*asked).alias("keys")).select("bucket", F.explode("keys").alias("key"))
-    shown = shown.join(drawn, "key").select("bucket", F.explode("drawn").alias("x")).groupBy("bucket", "x").agg(F.count(F.lit(1)).alias("n"))
-    common = shown.where(F.col("n") > ASKED // 2).groupBy("bucket").agg(F.collect_list("x").alias("common"))
-    own = members.select("bucket", "key").join(common, "bucket", "left").join(drawn, "key")
-    return own.select("bucket", "key", F.array_except("drawn", F.coalesce("common", F.array().cast("array<long>"))).alias("drawn"))
+def rarest(texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``(key, weight, shingle, own)``: the rarest shingles of each text, by how many of ``texts`` have them.
+
+    A pair that reaches the threshold has one of them in common, which is marked as ``own`` in the lighter text.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast((idf, shingle_counts(texts)[:-1]))
+    shares = threshold - SLACK, 2 * threshold / (1 + threshold) - SLACK  # of a text's weight that it shares with an equal or lighter one, or a heavier one
+
+    def compute(some: Texts) -> list[pa.Array]:
+        idf, counts = sent.value
+        found, weights, owns = [], [], []
+        for own in shingles(some):
+            distinct, weight = weigh(own, idf)
+            order = np.lexsort((distinct, counts[_bucket(distinct)]))
+            total = float(weight.sum(dtype=np.float64))
+            left = total - np.cumsum(weight[order], dtype=np.float64)  # the weight after each shingle
+            upto = [min(len(order), int(np.count_nonzero(left >= share * total)) + 1) for share in shares]
+            found.append(distinct[order[: upto[0]]].view(np.int64))
+            weights.append(total)
+            owns.append(upto[1])
+        return [pa.array(weights), pa.array(owns, pa.int32()), pa.array(found, pa.list_(pa.int64()))]
+
+    fields = [StructField("weight", DoubleType()), StructField("owns", IntegerType()), StructField("shingles", ArrayType(LongType()))]
+    found = with_text_columns(texts, fields, compute).select("key", "weight", "owns", F.posexplode("shingles").alias("place", "shingle"))
+    return found.select("key", "weight", "shingle", (F.col("place") < F.col("owns")).alias("own"))
+
+
+def hidden_pairs(rare: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``(a, b)`` for texts of different classes that share a shingle as near pairs do.
+
+    A shingle that many texts of one class share does not pair them with each other: each
+    pair has a text outside the shingle's largest class.
+    """
+    rare = rare.withColumn("root", F.col("key")) if roots is None else rare.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    sizes = rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
+    shared = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("own").alias("any"))
+    entries = written(rare.join(shared.where("classes > 1 and any").select("shingle", "largest"), "shingle").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "rare")
+    side = lambda name, which: entries.where(which).select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "weight", "root")))
+    both = side("a", "own and outside").join(side("b", "true"), "shingle").union(side("a", "own and not outside").join(side("b", "outside"), "shingle"))
+    both = both.where("a_root <> b_root and (a_weight < b_weight or a_weight = b_weight and a_key < b_key)")
+    return both.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -212,28 +247,6 @@ def confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: fl
     return with_text_columns(both, [StructField("near", BooleanType())], compute, "a_text").where("near").drop("near", "b_text")
 
 
-def contract(links: DataFrame) -> DataFrame | None:
-    """``(node, root)`` for every node of the links ``(a, b)``: the same root for all that are connected.
-
-    Each round joins every node to its smallest neighbour if that is smaller, which at
-    least halves the nodes that still have links. None if there are no links.
-    """
-    links = _written(links.select("a", "b").where("a <> b").distinct(), "links")
-    roots = None
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        parents = _written(both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("root")), "parents")
-        if roots is None:
-            roots = parents
-        else:
-            onward = parents.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            roots = _written(roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
-        to = lambda name: parents.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        links = links.join(to("a"), "a").join(to("b"), "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-        links = _written(links.where("a <> b").distinct(), "links")
-    return roots
-
-
 def _between(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are not in one class yet."""
     if roots is None:
@@ -264,48 +277,32 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     fields = [StructField("bands", ArrayType(LongType())), StructField("samples", ArrayType(LongType()))]
     keyed = docs.withColumn("key", F.unhex(F.md5("text")))
     rows = with_text_columns(keyed, fields, compute).withColumn("samples", F.col("samples").cast("array<int>"))
-    rows = _written(rows, "samples")
+    rows = written(rows, "samples")
     nodes = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples"))
-    nodes = _written(nodes, "nodes")
+    nodes = written(nodes, "nodes")
     members = nodes.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
-    pairs = _written(candidate_pairs(members, nodes), "pairs")
+    pairs = written(candidate_pairs(members, nodes), "pairs")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         first = keys.distinct().join(nodes.select("key", F.col("doc_id").alias("of")), "key")
         found = keyed.join(first, "key").where(F.col("doc_id").eqNullSafe(F.col("of"))).select("key", "text").dropDuplicates(["key"])
-        return _written(found, "texts")
+        return written(found, "texts")
 
     texts = texts_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b")))
 
     # first each text's likeliest partner; then the pairs that could still join two classes
     likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-    links = _written(confirmed(likeliest, texts, idf, threshold), "confirmed")
+    links = written(confirmed(likeliest, texts, idf, threshold), "confirmed")
     left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), contract(links))
-    links = _written(links.union(confirmed(left, texts, idf, threshold).select(*links.columns)), "confirmed")
+    links = written(links.union(confirmed(left, texts, idf, threshold).select(*links.columns)), "confirmed")
     roots = contract(links)
 
-    members = _written(unsettled(members, roots), "members")
-    if not members.isEmpty():
-        texts = texts_of(members.select("key"))
-
-        def further(some: Texts) -> list[pa.Array]:
-            places = np.arange(FURTHER, dtype=np.uint64) * _STEP
-            return [pa.array([mix(draw(*weigh(own, sent.value), _FURTHER_FACTORS) + places).view(np.int64) for own in shingles(some)], pa.list_(pa.int64()))]
-
-        drawn = _written(with_text_columns(texts, [StructField("drawn", ArrayType(LongType()))], further), "drawn")
-        # what a text's largest bucket shares is left out for good; all else that it has puts it into a bucket
-        largest = members.groupBy("key").agg(F.max_by("bucket", F.struct("n", "bucket")).alias("bucket"))
-        drawn = _written(less_common(largest, drawn).select("key", "drawn"), "drawn")
-        members = drawn.select("key", F.explode("drawn").alias("bucket"))
-    while not members.isEmpty():
-        found = _written(_between(candidate_pairs(members, nodes), roots), "pairs")
-        if not found.isEmpty():
-            links = _written(links.union(confirmed(found, texts, idf, threshold).select(*links.columns)), "confirmed")
-            roots = contract(links)
-        # from here on each member of a bucket goes to one smaller bucket, so the rows do not grow
-        rest = less_common(_written(unsettled(members, roots), "members"), drawn)
-        smaller = F.array_min(F.transform("drawn", lambda x: F.xxhash64("bucket", x)))
-        members = _written(rest.select("key", smaller.alias("bucket")).where("bucket is not null"), "members")
+    apart = written(unsettled(members, roots).select("key").distinct(), "members")
+    if not apart.isEmpty():
+        texts = texts_of(apart)
+        found = written(_agreeing(hidden_pairs(rarest(texts, idf, threshold), roots), nodes), "pairs")
+        links = written(links.union(confirmed(found, texts, idf, threshold).select(*links.columns)), "confirmed")
+        roots = contract(links)
 
     classes = nodes.select("key", "doc_id", F.col("key").alias("root"))
     if roots is not None:

@@ -122,7 +122,8 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("width", "strip").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     beside = lambda by, name: sizes.select("width", (F.col("strip") + by).alias("strip"), F.col("blocks").alias(name))
     around = sizes.join(beside(-1, "after"), ["width", "strip"], "left").join(beside(1, "before"), ["width", "strip"], "left")
-    placed = nodes.join(around, ["width", "strip"]).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    # two vectors of length 1 are at most 2 apart, so each width has a few strips only
+    placed = nodes.join(F.broadcast(around), ["width", "strip"]).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
 
     def partners(count: str, pair):
         return F.transform(F.sequence(F.lit(1), F.col(count)), lambda k: pair(k.cast("int") - 1))
