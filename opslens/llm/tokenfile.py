@@ -18,11 +18,12 @@ of the exceptions (1 byte each) and their differences (4 bytes each).
 from __future__ import annotations
 
 import zlib
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslens.llm.texts import slices
@@ -110,6 +111,18 @@ def unpack_ids(segment: bytes) -> np.ndarray:
     return (full + least[:, None]).astype(np.uint32).reshape(-1)[:n]
 
 
+def _range_of(column: str, bounds: list[int]) -> Column:
+    """In which of the ranges between ascending ``bounds`` a number lies, NULL in the first; found in two steps, by groups of bounds."""
+    if not bounds:
+        return F.lit(0)
+    step = ceil(sqrt(len(bounds)))
+    groups = [bounds[k : k + step] for k in range(0, len(bounds), step)]
+    passed = lambda of: F.size(F.filter(of, lambda b: b <= F.col(column)))
+    group = passed(F.array(*(F.lit(g[0]).cast("long") for g in groups)))
+    within = passed(F.element_at(F.array(*(F.array(*(F.lit(b).cast("long") for b in g)) for g in groups)), F.greatest(group, F.lit(1))))
+    return F.when(F.col(column).isNull() | (group == 0), 0).otherwise((group - 1) * step + within)
+
+
 _DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())]))
 
 
@@ -147,7 +160,10 @@ def write_tokens(df: DataFrame, settings: str, path: str, end_id: int = END_ID,
 
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "part long, segment long, documents array<struct<doc_id:long,n_tokens:long>>, n_ids long, blocks binary"
-    docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, schema).write.parquet(path)
+    # the ranges are found from the IDs alone, so that the texts are read once
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted({int(b) for b in docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)})
+    docs.repartitionById(len(bounds) + 1, _range_of("doc_id", bounds)).sortWithinPartitions("doc_id").mapInArrow(run, schema).write.parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
