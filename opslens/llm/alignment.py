@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ from tokenizers import Tokenizer
 
 from opslens.llm.components import written
 from opslens.llm.texts import Texts, with_text_columns
-from opslens.llm.tokens import entry_bytes
+from opslens.llm.tokens import WORD_AND_MARKS, Encoder, entry_bytes
 
 #: Pieces of text that a worker remembers, and the longest of them; beyond that it starts afresh.
-REMEMBERED, LONGEST = 400_000, 100
+REMEMBERED, LONGEST = 700_000, 100
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -64,48 +65,72 @@ def linkable_pairs(first: list[bytes], second: list[bytes]) -> np.ndarray:
 class Aligner(dict):
     """Maps a piece of text after a blank to its groups as text, its links, and its number of tokens in either vocabulary.
 
-    A piece whose tokens do not add up to its bytes maps to None.
+    A piece whose tokens do not add up to its bytes maps to None. Marks after a word are
+    remembered apart from it where no token of the second vocabulary can hold the end of one
+    and the beginning of the other; the first tokenizer always splits there.
     """
 
     def __init__(self, settings: str, model: bytes):
         super().__init__()
         self.first, self.first_bytes, self.second, self.second_bytes = _vocabularies(settings, model)
+        self.encoder = Encoder(settings)
+        self.sizes = [len(x) for x in self.first_bytes], [len(x) for x in self.second_bytes]
         self.pairs = linkable_pairs(self.first_bytes, self.second_bytes)
-        self.splits = not any("▁" in self.second.id_to_piece(k).lstrip("▁") for k in range(len(self.second_bytes)))
+        pieces = [self.second.id_to_piece(k) for k in range(len(self.second_bytes))]
+        self.joined = {p[k : k + 2] for p in pieces for k in range(len(p) - 1)}
+        self.splits = not any("▁" in p.lstrip("▁") for p in pieces)
 
     def __missing__(self, piece: str) -> tuple[str, bytes, int, int] | None:
-        a, b = self.first.encode(" " + piece, add_special_tokens=False).ids, self.second.encode(piece)
-        if len(piece) > LONGEST:
-            return self.align(" " + piece, a, b)
-        self[piece] = found = self.align(" " + piece, a, b)
+        simple = WORD_AND_MARKS.fullmatch(piece)
+        if simple and not simple[2]:
+            a = array("I", self.encoder.word(" " + piece)).tolist() if len(piece) <= LONGEST else self.first.encode(" " + piece, add_special_tokens=False).ids
+        elif simple and simple[1][-1] + simple[2][0] not in self.joined:
+            word, marks = self[simple[1]], self.marks(*simple.groups())
+            return word and (f"{word[0]};{marks[0]}", word[1] + marks[1], word[2] + marks[2], word[3] + marks[3])
+        else:
+            a = self.first.encode(" " + piece, add_special_tokens=False).ids
+        found = self.align((" " + piece).encode(), a, self.second.encode(piece))
+        if len(piece) <= LONGEST:
+            self[piece] = found
         return found
 
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
-        whole = text.encode()
-        if b"".join(map(self.first_bytes.__getitem__, a)) != whole or b"".join(map(self.second_bytes.__getitem__, b)) != whole:
+    def marks(self, word: str, marks: str) -> tuple[str, bytes, int, int]:
+        """Marks as they stand after a word that no token joins them with; kept under a key that no piece has."""
+        key = " " + marks
+        if key not in self:
+            ids = self.second.encode(word + marks)
+            at, left = len(ids), len(marks)
+            while left > 0:
+                at -= 1
+                left -= self.sizes[1][ids[at]]
+            self[key] = self.align(marks.encode(), self.first.encode(marks, add_special_tokens=False).ids, ids[at:])
+        return self[key]
+
+    def align(self, whole: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
+        if b"".join([self.first_bytes[k] for k in a]) != whole or b"".join([self.second_bytes[k] for k in b]) != whole:
             return None
-        ends = np.cumsum([len(self.second_bytes[k]) for k in b]).tolist()
-        groups, links, at, i, j = [], [], 0, 0, 0
-        begin = 0
-        for k, token in enumerate(a):
-            at += len(self.first_bytes[token])
-            while ends[j] < at:
+        (sizes, others), vocabulary = self.sizes, len(self.second_bytes)
+        groups, links, i, j, at, other, own, begin = [], [], 0, 0, 0, 0, 0, 0
+        for i, token in enumerate(a, 1):
+            at += sizes[token]
+            while other < at:
+                other += others[b[j]]
                 j += 1
-            if ends[j] == at:
-                groups.append(f"{','.join(map(str, a[i : k + 1]))}|{','.join(map(str, b[begin : j + 1]))}")
-                links.append(token * len(self.second_bytes) + b[j])
-                i, begin = k + 1, j + 1
-        return ";".join(groups), np.searchsorted(self.pairs, links).astype(np.int32).tobytes(), len(a), len(b)
+            if other == at:
+                groups.append(f"{','.join(map(str, a[own:i]))}|{','.join(map(str, b[begin:j]))}")
+                links.append(token * vocabulary + b[j - 1])
+                own, begin = i, j
+        return ";".join(groups), array("q", links).tobytes(), len(a), len(b)
 
     def text(self, text: str) -> tuple[str, np.ndarray, int, int]:
-        """What ``align`` gives for a whole text, links as numbers of pairs; all empty if the tokens do not add up to it."""
+        """What ``align`` gives for a whole text; all empty if the tokens do not add up to it."""
         if len(self) > REMEMBERED:
             self.clear()
         pieces = [self[p] for p in (_BETWEEN_WORDS.split(text) if self.splits else [text])] if text else [None]
         if None in pieces:
-            return "", np.zeros(0, np.int32), 0, 0
+            return "", np.zeros(0, np.int64), 0, 0
         groups, links, a, b = zip(*pieces, strict=True)
-        return ";".join(groups), np.frombuffer(b"".join(links), np.int32), sum(a), sum(b)
+        return ";".join(groups), np.frombuffer(b"".join(links), np.int64), sum(a), sum(b)
 
 
 @functools.lru_cache(maxsize=1)
@@ -123,12 +148,14 @@ def align_texts(df: DataFrame, settings: str, model: bytes, text: str = "text")
     sent = df.sparkSession.sparkContext.broadcast((settings, model))
 
     def compute(some: Texts) -> list[pa.Array]:
-        align = aligner(*sent.value).text
+        worker = aligner(*sent.value)
+        align = worker.text
         groups, links, a, b = zip(*(align(some.text(k).decode("utf-8", "replace")) for k in range(len(some))), strict=True)
         counted = [np.unique(x, return_counts=True) for x in links]
         bounds = np.cumsum([0, *(len(x) for x, _ in counted)]).astype(np.int32)
-        lists = lambda which, kind: pa.ListArray.from_arrays(bounds, np.concatenate([x[which] for x in counted]).astype(kind))
-        return [pa.array(groups), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([len(x) for x in links], pa.int64()), lists(0, np.int32), lists(1, np.int32)]
+        codes, times = (np.concatenate(x) for x in zip(*counted, strict=True))
+        lists = lambda which: pa.ListArray.from_arrays(bounds, which.astype(np.int32))
+        return [pa.array(groups), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([len(x) for x in links], pa.int64()), lists(np.searchsorted(worker.pairs, codes)), lists(times)]
 
     numbers = [StructField(n, LongType()) for n in ("n_a", "n_b", "n_groups")]
     lists = [StructField(n, ArrayType(IntegerType())) for n in ("pairs", "times")]

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 REMEMBERED = 700_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_SIMPLE = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
+WORD_AND_MARKS = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 _LINES = re.compile(r"(.*[^\s])\n([^\s'].*)", re.DOTALL)
 _BROKEN = re.compile(r"\s (?:\s|$)")
 
@@ -64,7 +64,7 @@ class Encoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         """Encode a piece as it stands after a blank."""
-        if simple := _SIMPLE.fullmatch(piece):
+        if simple := WORD_AND_MARKS.fullmatch(piece):
             word, marks = simple.groups()
             ids = self[word] + self.marks(marks) if marks else self.word(self.blank + word)
         elif self.keeps_blanks and (lines := _LINES.fullmatch(piece)):
@@ -92,7 +92,7 @@ class Encoder(dict):
         """Encode a piece as it stands at the beginning of a line; kept under a key that no piece has."""
         if not self.keeps_blanks:
             return self[piece]
-        simple = _SIMPLE.fullmatch(piece)
+        simple = WORD_AND_MARKS.fullmatch(piece)
         if not simple:
             return self.whole(piece)
         key = "  " + simple[1]
