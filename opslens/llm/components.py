@@ -15,12 +15,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def contract(links: DataFrame) -> DataFrame | None:
+def contract(links: DataFrame, known: DataFrame | None = None) -> DataFrame | None:
     """``(node, root)`` for every node of the links ``(a, b)``: the same root for all that are connected.
 
     Each round joins every node to its smallest neighbour if that is smaller, which at
-    least halves the nodes that still have links. None if there are no links.
+    least halves the nodes that still have links. ``known`` holds the result for earlier links,
+    to which these are added. None if there are no links at all.
     """
+    if known is not None:
+        to = lambda name: known.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+        between = links.select("a", "b").join(to("a"), "a", "left").join(to("b"), "b", "left")
+        added = contract(between.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+        if added is None:
+            return known
+        onward = added.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        moved = known.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        return written(moved.union(added.join(known, "node", "left_anti").select("node", "root")), "roots")
     links = written(links.select("a", "b").where("a <> b").distinct(), "links")
     roots = None
     while not links.isEmpty():

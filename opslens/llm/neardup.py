@@ -292,17 +292,15 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
 
     # first each text's likeliest partner; then the pairs that could still join two classes
     likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-    links = written(confirmed(likeliest, texts, idf, threshold), "confirmed")
-    left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), contract(links))
-    links = written(links.union(confirmed(left, texts, idf, threshold).select(*links.columns)), "confirmed")
-    roots = contract(links)
+    roots = contract(confirmed(likeliest, texts, idf, threshold))
+    left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), roots)
+    roots = contract(confirmed(left, texts, idf, threshold), roots)
 
     apart = written(unsettled(members, roots).select("key").distinct(), "members")
     if not apart.isEmpty():
         texts = texts_of(apart)
         found = written(_agreeing(hidden_pairs(rarest(texts, idf, threshold), roots), nodes), "pairs")
-        links = written(links.union(confirmed(found, texts, idf, threshold).select(*links.columns)), "confirmed")
-        roots = contract(links)
+        roots = contract(confirmed(found, texts, idf, threshold), roots)
 
     classes = nodes.select("key", "doc_id", F.col("key").alias("root"))
     if roots is not None:
