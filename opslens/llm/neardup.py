@@ -281,7 +281,7 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     nodes = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples"))
     nodes = written(nodes, "nodes")
     members = nodes.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
-    pairs = written(candidate_pairs(members, nodes), "pairs")
+    pairs = written(candidate_pairs(members, nodes), "pairs", narrow=True)
 
     def texts_of(keys: DataFrame) -> DataFrame:
         first = keys.distinct().join(nodes.select("key", F.col("doc_id").alias("of")), "key")
@@ -296,10 +296,10 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), roots)
     roots = contract(confirmed(left, texts, idf, threshold), roots)
 
-    apart = written(unsettled(members, roots).select("key").distinct(), "members")
+    apart = written(unsettled(members, roots).select("key").distinct(), "members", narrow=True)
     if not apart.isEmpty():
         texts = texts_of(apart)
-        found = written(_agreeing(hidden_pairs(rarest(texts, idf, threshold), roots), nodes), "pairs")
+        found = written(_agreeing(hidden_pairs(rarest(texts, idf, threshold), roots), nodes), "pairs", narrow=True)
         roots = contract(confirmed(found, texts, idf, threshold), roots)
 
     classes = nodes.select("key", "doc_id", F.col("key").alias("root"))
