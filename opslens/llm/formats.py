@@ -3,7 +3,7 @@
 The sample's prefix tree is folded: going outward from the root, a state is merged
 into an earlier one whose continuations it matches within a statistical bound, and
 kept if none does. What is left says how likely each next kind of character, or
-the end, is.
+the end, is. A prefix that all strings of a family share is kept letter by letter.
 """
 
 from __future__ import annotations
@@ -11,9 +11,13 @@ from __future__ import annotations
 import math
 from collections import deque
 from dataclasses import dataclass, field
+from itertools import pairwise
+from statistics import fmean, pstdev
 
 #: Chance below which two states count as different.
 ALPHA = 0.05
+#: A string further from the sample's mean than so many standard deviations does not fit.
+DEVIATIONS = 3.5
 _END = ""
 _KINDS = str.maketrans(
     dict.fromkeys("0123456789", "0") | dict.fromkeys("abcdef", "a") | dict.fromkeys("ghijklmnopqrstuvwxyz", "z")
@@ -28,6 +32,9 @@ class Format:
     visits: list[dict[str, int]] = field(default_factory=lambda: [{}])
     after: list[dict[str, int]] = field(default_factory=lambda: [{}])
     least: float = 0.0
+    most: float = 0.0
+    changes: float = 0.0
+    prefix: str = ""
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether the continuations of two states agree, here and further on."""
@@ -57,20 +64,36 @@ class Format:
 
     def likelihood(self, text: str) -> float:
         """Mean log2 chance of each character's kind and of the end; what was never seen counts as one visit in a thousand."""
-        state, total = 0, 0.0
+        if not text.startswith(self.prefix):
+            return -math.inf
+        text, state, total = text[len(self.prefix) :], 0, 0.0
         for k in [*text.translate(_KINDS), _END]:
             seen = self.visits[state]
             total += math.log2(max(seen.get(k, 0) / max(1, sum(seen.values())), 0.001))
             state = self.after[state].get(k, 0)
         return total / (len(text) + 1)
 
+    def fits(self, text: str) -> bool:
+        """Whether a string is as likely as the sample's, and as mixed: names made of words change less between cases and digits."""
+        return self.least <= self.likelihood(text) <= self.most and _changes(text[len(self.prefix) :]) >= self.changes
 
-def learn_format(sample: list[str]) -> Format:
-    """Learn a format; ``least`` is the likelihood that 99 of 100 strings of the sample reach."""
-    made = Format()
+
+def _changes(text: str) -> float:
+    """The share of neighbouring characters of which one is a digit, a small or a capital letter and the other is not."""
+    kinds = [(c.isdigit(), c.islower(), c.isupper()) for c in text]
+    return sum(a != b for a, b in pairwise(kinds)) / max(1, len(text) - 1)
+
+
+def learn_format(sample: list[str], prefix: str = "") -> Format:
+    """Learn the format of strings that begin with ``prefix``.
+
+    ``least`` and ``most`` lie ``DEVIATIONS`` standard deviations around the mean likelihood of the
+    sample, and ``changes`` as far below its mean share of changes between kinds of characters.
+    """
+    made = Format(prefix=prefix)
     for text in sample:
         state = 0
-        for k in text.translate(_KINDS):
+        for k in text[len(prefix) :].translate(_KINDS):
             made.visits[state][k] = made.visits[state].get(k, 0) + 1
             if k not in made.after[state]:
                 made.visits.append({})
@@ -95,6 +118,10 @@ def learn_format(sample: list[str]) -> Format:
     number = {state: i for i, state in enumerate(kept)}
     made.visits = [made.visits[s] for s in kept]
     made.after = [{k: number[t] for k, t in made.after[s].items()} for s in kept]
-    reached = sorted(made.likelihood(text) for text in sample)
-    made.least = reached[len(reached) // 100] if reached else 0.0
+    if sample:
+        reached = [made.likelihood(text) for text in sample]
+        spread = DEVIATIONS * pstdev(reached) + 1e-9
+        made.least, made.most = fmean(reached) - spread, fmean(reached) + spread
+        mixed = [_changes(text[len(prefix) :]) for text in sample]
+        made.changes = fmean(mixed) - DEVIATIONS * pstdev(mixed) - 1e-9
     return made

@@ -1,14 +1,16 @@
 """Find credentials in texts: by three fixed patterns, and by formats learned from what those patterns find.
 
-Strings that the patterns single out serve as labelled credentials. Each kind's
-format is inferred from a bounded sample of them as a probabilistic automaton.
-Every other long string with letters and digits is then scored by how likely a
-format makes it, and reported if it is as likely as the labelled ones.
+Strings that the patterns single out serve as labelled credentials. Those that begin
+alike, as the tokens of one service do, are a family. Each family's format is inferred
+from a bounded sample of them as a probabilistic automaton. Every other long string with
+letters and digits is then scored by how likely a format makes it, and reported if it is
+as likely as the labelled ones.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from opslens.sources.tables import scratch_path
 SAMPLE = 1000
 #: Shortest string that is scored by its format.
 CANDIDATE = 20
+#: So many labelled credentials with the same beginning are a family of their own.
+FAMILY = 5
 KINDS = ("assign", "access", "hex", "format")
 MASK = "[secret]"
 
@@ -31,6 +35,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")  # the same runs as those of any length, less the short ones
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % CANDIDATE)
+_PREFIX = re.compile(r"[A-Za-z][A-Za-z0-9]{1,9}[_-](?:[a-z]{2,8}[_-])?|[A-Z]{4}")
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _LOWER = bytes(range(0x41)) + bytes(range(0x61, 0x7B)) + bytes(range(0x5B, 0x100))
 _LONG = np.zeros(256, bool)
@@ -68,13 +73,27 @@ def _mixed(text: str) -> bool:
     return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
 
 
+def _outside(start: int, end: int, known: list[Span]) -> list[tuple[int, int]]:
+    """What the ``known`` spans leave of a string."""
+    left = []
+    for a, _, b, _ in known:
+        if a < end and start < b:
+            left.append((start, a))
+            start = max(start, b)
+    return [(a, b) for a, b in [*left, (start, end)] if b - a >= CANDIDATE]
+
+
 def format_spans(text: str, formats: dict[str, Format], known: list[Span]) -> list[Span]:
-    """Long strings outside ``known`` spans that one of the formats makes as likely as its own credentials."""
+    """Long strings outside ``known`` spans, or long parts of them, that one of the formats makes as likely as its own credentials."""
     found = []
     for m in _CANDIDATE.finditer(text):
-        if _mixed(m[0]) and not any(a < m.end() and m.start() < b for a, _, b, _ in known):
-            if any(f.likelihood(m[0]) >= f.least for f in formats.values()):
-                found.append((m.start(), "format", m.end(), m.start()))
+        for start, end in _outside(m.start(), m.end(), known):
+            own = text[start:end]
+            for f in sorted(formats.values(), key=lambda f: f.prefix, reverse=True) if _mixed(own) else ():  # those with a prefix first
+                at = own.find(f.prefix)  # a path or a name can stand before a prefix
+                if 0 <= at <= len(own) - CANDIDATE and f.fits(own[at:]):
+                    found.append((start + at, "format", end, start + at))
+                    break
     return found
 
 
@@ -106,9 +125,20 @@ def labelled_credentials(df: DataFrame, text: str = "text", sample: int = SAMPLE
     }
 
 
+def families(values: list[str]) -> dict[str, list[str]]:
+    """The credentials by the beginning that they share with enough others; those without one under an empty string."""
+    begin = {v: m[0] if (m := _PREFIX.match(v)) else "" for v in values}
+    shared = Counter(begin.values())
+    found: dict[str, list[str]] = {}
+    for value, prefix in begin.items():
+        found.setdefault(prefix if shared[prefix] >= FAMILY else "", []).append(value)
+    return found
+
+
 def learn_formats(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> dict[str, Format]:
-    """A format for each kind of credential that the texts hold."""
-    return {kind: learn_format(values) for kind, values in labelled_credentials(df, text, sample).items() if values}
+    """A format for each family of each kind of credential that the texts hold."""
+    labelled = labelled_credentials(df, text, sample)
+    return {f"{kind} {prefix}".strip(): learn_format(own, prefix) for kind, values in labelled.items() for prefix, own in families(values).items()}
 
 
 def find_secrets(df: DataFrame, formats: dict[str, Format], text: str = "text", keep_text: bool = False) -> DataFrame:
