@@ -2,9 +2,9 @@
 
 Each licence has a name pattern and a keyword. Four forms of a mention (a machine-readable
 tag, a grant, a named text and a bare name) make four rules of every licence. A rule is
-tried only where its keyword occurs. Rules are applied in order of priority, and what a
-rule has matched is taken out of the text before the next is tried: a mention inside a
-longer or stronger one is not reported again.
+tried only where its keyword occurs. Rules are applied in order of priority, and each match
+is an interval of the text. A match within the interval of one with a higher priority is not
+reported again; one that only overlaps it is.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The name is also that of a web server, so a version alone is no licence.
+_APACHE = r"apache(?:\s+software)?\s+licen[sc]e(?:[,\s-]+(?:version\s+|v\.?\s*){0}|[,\s-]+{1}|\s+{0})|apache-{0}|apache\s+(?:version\s+|v\.?\s*)?{0}\s+licen[sc]e"
+
 #: Label, keyword in lower case with one blank for any blanks and hyphens, pattern of the name. More specific names stand before those that they contain.
 LICENSES = [
     ("agpl-3.0", "affero", r"(?:gnu\s+)?affero\s+general\s+public\s+licen[sc]e,?(?:\s+\(agpl\))?,?\s+(?:version\s+|v\.?\s*)?3(?:\.0)?"),
@@ -33,8 +36,8 @@ LICENSES = [
     ("gpl-3.0", "gpl", r"gpl[\s-]*v?3(?:\.0)?"),
     ("gpl-2.0", "gpl", r"gpl[\s-]*v?2(?:\.0)?"),
     ("gfdl", "free documentation", r"(?:gnu\s+)?free\s+documentation\s+licen[sc]e"),
-    ("apache-2.0", "apache", r"apache(?:\s+software)?(?:\s+licen[sc]e)?[,\s-]+(?:version\s+|v\.?\s*)?2(?:\.0)?"),
-    ("apache-1.1", "apache", r"apache(?:\s+software)?(?:\s+licen[sc]e)?[,\s-]+(?:version\s+|v\.?\s*)?1\.1"),
+    ("apache-2.0", "apache", _APACHE.format("2(?:\\.0)?", "2\\.0")),
+    ("apache-1.1", "apache", _APACHE.format("1\\.1", "1\\.1")),
     ("apache", "apache", r"apache(?:\s+software)?\s+licen[sc]e"),
     ("mit-0", "mit", r"mit\s+no\s+attribution"),
     ("mit", "mit", r"mit(?:/x11)?\s+licen[sc]e"),
@@ -87,7 +90,7 @@ IDENTIFIERS = [
     ("gpl-2.0", "gpl", r"gpl-2\.0"),
     ("gpl", "gpl", r"gpl-1\.0"),
     ("gfdl", "gfdl", r"gfdl-1\.[1-3]"),
-    ("apache-2.0", "apache", r"apache-2\.0"),
+    ("apache-2.0", "apache", r"apache[\s-]2\.0"),
     ("apache-1.1", "apache", r"apache-1\.1"),
     ("apache", "apache", r"apache-1\.0"),
     ("mit-0", "mit", r"mit-0"),
@@ -130,7 +133,7 @@ IDENTIFIERS = [
     ("wtfpl", "wtfpl", r"wtfpl"),
 ]
 
-#: An identifier's end, and what stands before one in a tag: also after "or" and "and", and with those before it taken out.
+#: An identifier's end, and what stands before one in a tag: also after "or" and "and".
 _ID_END = r"(?:\+|-only|-or-later)?(?![.-]?\w)"
 _TAG = r"(?<=spdx-licen[sc]e-identifier:[\s(|]{0,20}|spdx-licen[sc]e-identifier:[\w.+()|\x20\t-]{0,200}[\x20\t)](?:or|and)[\x20\t(]{1,9})"
 _GRANT = r"(?:licen[sc]ed|released|distributed|available|published)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
@@ -140,14 +143,15 @@ IDENTIFIER_FORMS = [(rf"(?=%s){_TAG}%s{_ID_END}", 1.0), (rf"{_GRANT}%s{_ID_END}"
 #: How a licence can be mentioned, strongest first: the words around its name, and how sure such a mention is.
 FORMS = [
     (r"spdx-licen[sc]e-identifier:\s*(?:%s)", 1.0),
-    (rf"{_GRANT}(?:%s)", 0.9),
+    (rf"{_GRANT}(?:%s)(?:\s+licen[sc]e)?", 0.9),
     (r"(?:%s)\s+(?:as\s+published\s+by|for\s+more\s+details|terms\s+and\s+conditions)", 0.8),
-    (r"(?:%s)", 0.6),
+    (r"(?:%s)(?:\s+licen[sc]e)?", 0.6),
 ]
 
 #: Phrases that always count, word by word, and their labels.
 PHRASES = [(("mit", "license"), "mit"), (("apache", "license"), "apache"), (("general", "public", "license"), "gpl")]
 
+_MENTION = "struct<start:int,end:int,label:string,score:double>"
 _WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 _ASCII = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Without any of these a text holds no keyword that a rule can match; finding them is much cheaper than trying the rules.
@@ -161,7 +165,7 @@ def rules() -> list[tuple[int, str, str, str, float]]:
     ordered = [(label, word, form % name, score) for form, score in FORMS for label, word, name in LICENSES]
     ordered += [(label, word, form.replace("%s", name), score) for form, score in IDENTIFIER_FORMS for label, word, name in IDENTIFIERS]
     ordered.sort(key=lambda rule: -rule[3])  # names stay before identifiers of the same score
-    return [(i, label, word, rf"(?i)(?<![{_WORD}])(?:{pattern})(?![{_WORD}])", score) for i, (label, word, pattern, score) in enumerate(ordered)]
+    return [(i, label, word, rf"(?i)(?<![{_WORD}])(?:{pattern})(?![{_WORD}]|\.\d)", score) for i, (label, word, pattern, score) in enumerate(ordered)]
 
 
 def _rule_array() -> Column:
@@ -173,20 +177,28 @@ def _rule_array() -> Column:
     )
 
 
-def _detected(text: Column, lower: Column) -> Column:
-    """Labels and best score of all rules, each tried on what stronger rules have left of the text."""
+def _intervals(text: Column, rule: Column) -> Column:
+    """``(start, end, label, score)`` of every match of a rule; places count characters from 0 and ``end`` is exclusive."""
+    parts = F.zip_with(F.split(text, rule["pattern"], -1), F.regexp_extract_all(text, rule["pattern"], F.lit(0)), lambda before, match: F.struct(F.length(before).alias("before"), F.length(match).alias("match")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_MENTION}>").alias("found"))
+
+    def add(state: Column, part: Column) -> Column:
+        begin = state["at"] + part["before"]
+        one = F.struct(begin.alias("start"), (begin + part["match"]).alias("end"), rule["label"].alias("label"), rule["score"].alias("score"))
+        return F.struct((begin + part["match"]).alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+
+    return F.aggregate(F.filter(parts, lambda part: part["match"].isNotNull()), start, add, lambda state: state["found"])
+
+
+def _detected(lower: Column) -> Column:
+    """The matches of all rules, less those within a match of a rule with a higher priority."""
     tried = F.transform(F.array(F.regexp_replace(lower, r"[\s-]+", " ")), lambda plain: F.filter(_rule_array(), lambda r: F.contains(plain, r["word"])))[0]
-    start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
 
-    def apply(state: Column, r: Column) -> Column:
-        hit = F.struct(
-            F.regexp_replace(state["text"], r["pattern"], F.lit(" | ")).alias("text"),
-            F.array_union(state["labels"], F.array(r["label"])).alias("labels"),
-            F.greatest(state["score"], r["score"]).alias("score"),
-        )
-        return F.when(F.regexp_like(state["text"], r["pattern"]), hit).otherwise(state)
+    def apply(kept: Column, r: Column) -> Column:
+        outside = lambda x: ~F.exists(kept, lambda k: (k["start"] <= x["start"]) & (x["end"] <= k["end"]))
+        return F.when(F.regexp_like(lower, r["pattern"]), F.concat(kept, F.filter(_intervals(lower, r), outside))).otherwise(kept)
 
-    return F.aggregate(tried, start, apply, lambda s: F.struct(s["labels"].alias("labels"), s["score"].alias("score")))
+    return F.aggregate(tried, F.array().cast(f"array<{_MENTION}>"), apply)
 
 
 def _phrase_places(words: Column) -> Column:
@@ -204,13 +216,14 @@ def _phrase_places(words: Column) -> Column:
 
 
 def find_licenses(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``n_words``, ``phrase_places``, ``labels`` and ``score``; columns of these names are replaced.
+    """Replace ``text`` by ``n_words``, ``phrase_places``, ``mentions``, ``labels`` and ``score``; columns of these names are replaced.
 
-    ``phrase_places`` are the places of the fixed phrases. ``labels`` (sorted,
+    ``phrase_places`` are the places of the fixed phrases, and ``mentions`` what the rules
+    found: ``start``, ``end`` (exclusive), ``label`` and ``score``, by priority. ``labels`` (sorted,
     distinct) has their labels and those of all rules. ``score`` is 0 without a label
     and up to 1 for a machine-readable tag. A NULL or empty text has no words.
     """
-    own = {"n_words", "phrase_places", "labels", "score", text.lower()}
+    own = {"n_words", "phrase_places", "mentions", "labels", "score", text.lower()}
     rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in own]
     whole = F.coalesce(F.col(text), F.lit(""))
     lower = F.translate(whole, *_ASCII)
@@ -223,7 +236,7 @@ def find_licenses(df: DataFrame, text: str = "text") -> DataFrame:
         *rest,
         F.regexp_count(whole, F.lit(f"[{_WORD}]+")).cast("long").alias("n_words"),
         F.when(phrased, F.transform(F.array(words), _phrase_places)[0]).alias("phrase_places"),
-        F.when(hinted, F.transform(F.array(lower), lambda x: _detected(x, x))[0]).alias("_rules"),
+        F.when(hinted, F.transform(F.array(lower), _detected)[0]).alias("mentions"),
     )
     none = F.array().cast("array<string>")
     by_phrase = F.coalesce(F.array_distinct(F.col("phrase_places.label")), none)
@@ -231,6 +244,7 @@ def find_licenses(df: DataFrame, text: str = "text") -> DataFrame:
         *rest,
         "n_words",
         F.coalesce("phrase_places", F.array().cast("array<struct<word:int,label:string>>")).alias("phrase_places"),
-        F.array_sort(F.array_union(by_phrase, F.coalesce(F.col("_rules.labels"), none))).alias("labels"),
-        F.greatest(F.coalesce(F.col("_rules.score"), F.lit(0.0)), F.when(F.size(by_phrase) > 0, 0.6).otherwise(0.0)).alias("score"),
+        F.coalesce("mentions", F.array().cast(f"array<{_MENTION}>")).alias("mentions"),
+        F.array_sort(F.array_union(by_phrase, F.coalesce(F.array_distinct("mentions.label"), none))).alias("labels"),
+        F.greatest(F.coalesce(F.array_max("mentions.score"), F.lit(0.0)), F.when(F.size(by_phrase) > 0, 0.6).otherwise(0.0)).alias("score"),
     )

@@ -86,6 +86,27 @@ def test_secrets_by_pattern_and_by_format(spark, odd_documents, no_documents):
     assert secrets.find_secrets(no_documents, {}).count() == 0
 
 
+def test_credentials_of_several_families_are_found_where_no_name_stands_before(spark):
+    # All credentials here are made up for this test.
+    made_up = random.Random(9)
+    letters = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    draw = {"gxp_": lambda: "gxp_" + "".join(made_up.choices(letters, k=36)), "sq-live-": lambda: "sq-live-" + "".join(made_up.choices("0123456789abcdef", k=23)), "": lambda: "".join(made_up.choices(letters, k=40))}
+    docs = [(k, f"token = {make()}") for k, make in enumerate([*draw.values()] * 100)]
+    hidden = {1000 + k: make() for k, make in enumerate([*draw.values()] * 20)}
+    docs += [(k, f"see https://x.example/{v} there") for k, v in hidden.items()]
+    names = ["internationalization20", "test_the_module_loader_v2_again", "gxp_is_the_name_of_a_module_2", "release-notes-2024-01-draft-b", "AbstractSingletonProxyFactoryBean2"]
+    docs += [(2000 + k, f"see {name} there") for k, name in enumerate(names)]
+    signed = draw[""]() + "0123456789" * 3
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    learned = secrets.learn_formats(table)
+    assert {"assign", "assign gxp_", "assign sq-live-"} <= set(learned)
+    found = {r["doc_id"]: [r["text"][x["start"] : x["end"]] for x in r["secrets"] if x["kind"] == "format"] for r in secrets.find_secrets(table, learned, keep_text=True).collect()}
+    prefixed = [k for k, v in hidden.items() if v.startswith(("gxp_", "sq-live-"))]
+    assert sum(found[k] == [hidden[k]] for k in prefixed) >= 0.9 * len(prefixed)
+    assert {names[k]: found[2000 + k] for k in range(len(names)) if found[2000 + k]} == {}
+    assert secrets.format_spans(signed, learned, [(40, "hex", len(signed), 40)]) == [(0, "format", 40, 0)]
+
+
 def test_formats_tell_their_own_strings_from_others():
     made_up = random.Random(4)
     draw = lambda: "key_" + "".join(made_up.choices("0123456789abcdef", k=20))
@@ -118,6 +139,16 @@ def _labels(spark, texts):
     return [(r["labels"], r["score"]) for r in found.orderBy("doc_id").collect()]
 
 
+def test_weaker_license_matches_count_unless_they_lie_within_stronger_ones(spark):
+    texts = ["served by Apache 2.4.41", "apache, 2 horses", "Apache License, Version 2.0", "the Apache 2.0 license", "3-clause BSD license", "under GPL v2.0.", "Licensed under Apache 2.0"]
+    assert [labels for labels, _ in _labels(spark, texts)] == [[], [], ["apache", "apache-2.0"], ["apache-2.0"], ["bsd-3-clause"], ["gpl-2.0"], ["apache-2.0"]]
+    text = "É 👍 MIT License; Released under the ISC license as published by MIT license"
+    found = licenses.find_licenses(spark.createDataFrame([(text,)], "text string").withColumn("whole", F.col("text"))).first()
+    assert sorted((m["label"], text[m["start"] : m["end"]]) for m in found["mentions"]) == [
+        ("isc", "ISC license as published by"), ("isc", "Released under the ISC license"), ("mit", "MIT License"), ("mit", "MIT license"),
+    ]
+
+
 def test_license_names_broken_over_lines(spark):
     names = {
         "GNU General\nPublic License version 3": "gpl-3.0", "Creative\n  Commons Attribution License": "cc", "GNU Free\nDocumentation License": "gfdl",
