@@ -3,7 +3,8 @@
 Groups of equal texts are packed by best-fit decreasing: the largest group first, each
 into the shard with the least room that still holds it, found by binary search in a
 list ordered by room. The shards' capacity is the smallest at which the wanted number
-is enough. A group that is larger than a shard's share is cut into parts of that size.
+is enough. A group that is larger than a shard's share is cut into parts of that size. A
+document that is larger gets a shard of its own, and the others share what is left.
 
 The plan is made from the number of groups of each size. There are fewer sizes than
 the square root of twice all bytes, so the driver can hold them.
@@ -44,9 +45,19 @@ def fill_shards(counts: dict[int, int], capacity: int) -> list[tuple[int, int, i
     return dealt
 
 
+def fair_share(counts: dict[int, int], shards: int) -> int:
+    """Bytes for each shard that is left when every group larger than that has a shard of its own."""
+    total = sum(size * n for size, n in counts.items())
+    for size in sorted(counts, reverse=True):
+        if size * shards <= total or shards <= counts[size]:
+            break
+        total, shards = total - counts[size] * size, shards - counts[size]
+    return -(-total // shards)
+
+
 def plan_shards(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int]]:
     """The plan with the smallest capacity, within a factor of two of the slack, that needs no more than ``shards``."""
-    share = -(-sum(size * n for size, n in counts.items()) // shards)
+    share = fair_share(counts, shards)
     slack = 0
     while True:
         plan = fill_shards(counts, share + slack)
