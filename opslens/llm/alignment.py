@@ -73,7 +73,7 @@ class Aligner(dict):
     def __init__(self, settings: str, model: bytes):
         super().__init__()
         self.first, self.first_bytes, self.second, self.second_bytes = _vocabularies(settings, model)
-        self.encoder = Encoder(settings)
+        self.encoder = Encoder(settings, literal=True)
         self.sizes = [len(x) for x in self.first_bytes], [len(x) for x in self.second_bytes]
         self.pairs = linkable_pairs(self.first_bytes, self.second_bytes)
         pieces = [self.second.id_to_piece(k) for k in range(len(self.second_bytes))]

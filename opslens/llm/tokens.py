@@ -48,13 +48,18 @@ def default_path(name: str) -> str:
 
 
 class Encoder(dict):
-    """Maps pieces of text to their token IDs as bytes, four for each ID, low byte first."""
+    """Maps pieces of text to their token IDs as bytes, four for each ID, low byte first.
 
-    def __init__(self, settings: str):
+    A control token's name in a text gives that token, as it does in the tokenizer's own
+    call, or is read as ordinary text if ``literal``.
+    """
+
+    def __init__(self, settings: str, literal: bool = False):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         self.tokenizer = Tokenizer.from_str(settings)
-        self.tokenizer.encode_special_tokens = True  # a control token's name in a text is ordinary text
+        self.tokenizer.encode_special_tokens = literal
+        self.controls = [] if literal else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.keeps_blanks = self.tokenizer.normalizer is None
         self.blank = " " if self.keeps_blanks else ""
@@ -106,6 +111,8 @@ class Encoder(dict):
             return b""
         if len(self) > REMEMBERED:
             self.clear()
+        if any(name in text for name in self.controls):
+            return self.whole(text)
         if self.keeps_blanks:
             if _BROKEN.search(text):  # longer runs of white space: split before words only
                 first, *rest = re.split(r"(?<=\S) (?=\S)", text)
@@ -116,6 +123,6 @@ class Encoder(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(settings: str) -> Encoder:
+def encoder(settings: str, literal: bool = False) -> Encoder:
     """The worker's encoder for these settings, with all it remembers."""
-    return Encoder(settings)
+    return Encoder(settings, literal)
