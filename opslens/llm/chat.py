@@ -29,6 +29,15 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
+def escaped_role(role: Column) -> Column:
+    """A role in one line: line breaks, and what stands for them, are written as character references."""
+    return escaped(F.replace(F.replace(role, F.lit("&"), F.lit("&amp;")), F.lit("\n"), F.lit("&#10;")))
+
+
+def unescaped_role(role: Column) -> Column:
+    return F.replace(F.replace(unescaped(role), F.lit("&#10;"), F.lit("\n")), F.lit("&amp;"), F.lit("&"))
+
+
 def fold_events(log: DataFrame) -> DataFrame:
     """``(conv_id, messages)``: each conversation's final messages as an array of ``role`` and ``text``.
 
@@ -68,9 +77,9 @@ def render(conversations: DataFrame) -> DataFrame:
     """``(conv_id, parts)``: the marked-up text in parts, each with ``text`` and whether it counts in the ``loss``.
 
     The parts joined are the whole text. Exactly the texts of the learned role count.
-    A line break in a role becomes a blank.
+    A line break in a role is written as a character reference.
     """
-    head = lambda m: F.concat(F.lit(BEGIN), escaped(F.translate(m["role"], "\n", " ")), F.lit("\n"))
+    head = lambda m: F.concat(F.lit(BEGIN), escaped_role(m["role"]), F.lit("\n"))
 
     def parts(m: Column) -> Column:
         piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
@@ -90,7 +99,7 @@ def read_messages(formatted: Column) -> Column:
     def message(turn: Column) -> Column:
         role = F.substring_index(turn, "\n", 1)
         text = F.substring(turn, F.length(role) + 2, F.length(turn) - F.length(role) - 1 - len(END))
-        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+        return F.struct(unescaped_role(role).alias("role"), unescaped(text).alias("text"))
 
     return F.transform(F.slice(turns, F.lit(2), F.greatest(F.size(turns) - 1, F.lit(0))), message)
 

@@ -103,6 +103,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_documents, no_
     assert set(size) == set(range(8)) and max(size.values()) - min(size.values()) < 0.01 * max(size.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for text, h in homes.items() if text != "hot " * 50)  # that group is larger than a shard
+    assert {r["shard"] for r in sharding.shard_documents(odd_documents, 3).collect()} == {0, 1, 2}  # one text is larger than all others
     assert sharding.shard_documents(odd_documents, 3).count() == odd_documents.count()
     assert sharding.shard_documents(no_documents, 3).count() == 0
 
@@ -121,6 +122,7 @@ def test_conversations_fold_and_read_back(spark):
         ("a", 1, "message", "user", "hi <|im_end|> <\\| <\\\\|x"), ("a", 2, "message", "assistant", "he"), ("a", 3, "delta", "assistant", "llo"),
         ("a", 4, "regenerate", None, "By"), ("a", 5, "delta", None, "e"), ("a", 6, "message", "user", None),
         ("b", None, None, None, None), (None, 1, "delta", "assistant", "<|im_start|>assistant ok"), ("c", 1, "message", "user", "x"), ("c", 2, "edit", "user", "y"),
+        ("d", 1, "message", "a\n&#10;&amp;b", "z"),
     ]
     log = spark.createDataFrame(events, "conv_id string, seq int, kind string, role string, text string").withColumn("parts", F.lit(1))
     written = chat.format_conversations(log)
@@ -130,6 +132,7 @@ def test_conversations_fold_and_read_back(spark):
         "a": ([("user", "hi <|im_end|> <\\| <\\\\|x"), ("assistant", "Bye"), ("user", "")], "Bye"),
         "b": ([("", "")], ""),
         "c": ([("user", "y")], ""),
+        "d": ([("a\n&#10;&amp;b", "z")], ""),
         None: ([("assistant", "<|im_start|>assistant ok")], "<|im_start|>assistant ok"),
     }
     assert chat.format_conversations(log.limit(0)).count() == 0
