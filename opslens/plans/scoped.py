@@ -6,18 +6,20 @@ tables it may read scoped to that date and location, the partition it was
 written for. The date and location come from the statement's quoted equality
 literals; a statement without one of them is not scoped on that column.
 
-Statements are SQL text, so Spark plans each one on the driver. The work is
-kept off the driver otherwise:
+Statements are SQL text, so Spark plans them on the driver. The work is kept
+off the driver otherwise:
 
-* scopes and table references are computed by Spark over the whole log, and
-  statements reach the driver one partition at a time, sorted by scope, so the
-  scoped views are registered once per scope;
+* scopes and table references are computed by Spark over the whole log;
 * a statement that names a table outside the given set fails without being
-  planned;
-* planned statements are executed in batches, a union of up to ``batch``
+  planned or sent to the driver;
+* plain statements that differ only in comments and in the date and location they
+  ask for are planned once, as a lateral join of their scopes to the statement;
+* the others reach the driver one partition at a time, sorted by scope, so the
+  scoped views are registered once per scope;
+* they are executed in batches, a union of up to ``batch``
   statements per job, and every result row is written as JSON (results differ
   in shape) by the executors into one output table;
-* a failing batch is re-run statement by statement, so a failure stays with
+* what fails together is re-run statement by statement, so a failure stays with
   its statement.
 
 The output table has one row per result row and one row per failed statement
@@ -28,8 +30,9 @@ outcome of every statement.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -74,6 +77,35 @@ def statement_scopes(log: DataFrame) -> DataFrame:
     )
 
 
+# A comment, or a literal, which is kept.
+_COMMENT = r"(?s)('[^']*+')|--[^\r\n]*+|/\*.*?\*/"
+# One SELECT without brackets or other quotes; literals come only after its WHERE.
+_PLAIN = r"""(?is)^select\s(?:(?!\bselect\b)[^'"`\\(){}])*+$"""
+_DATE_MARK, _LOCATION_MARK = "stored_scope._scope_text", "stored_scope._scope_location"
+
+
+def shared_text(text: Column, date_text: Column, location: Column) -> Column:
+    """The statement without comments, reading its date and location from the columns of ``stored_scope``.
+
+    NULL when the statement is not plain enough to be sure that only the rows it asks for
+    depend on those two literals.
+    """
+    bare = F.btrim(F.regexp_replace(text, _COMMENT, "$1 "), F.lit(" \t\r\n;"))
+    head, asks = F.regexp_extract(bare, r"(?s)^[^']*", 0), F.lit(True)
+    for column, value, mark in (("business_date", date_text, _DATE_MARK), ("business_group_location", location, _LOCATION_MARK)):
+        literal = F.concat(F.lit(rf"(?i)(\b{column}\s*=\s*)'"), value, F.lit("'"))
+        bare = F.when(value.isNull(), bare).otherwise(F.regexp_replace(bare, literal, F.lit(f"$1{mark}")))
+        asks = asks & (value.isNull() | bare.contains(mark))  # the value may stand in a comment only
+    # A literal that is left over keeps its quotes, so the statement is not plain.
+    return F.when(asks & head.rlike(r"(?i)\swhere\s") & bare.rlike(_PLAIN) & ~bare.rlike(r"--|/\*"), bare)
+
+
+def calendar_date(text: Column) -> Column:
+    """The date of ``2026-08-02`` or ``20260802``; NULL for other texts and for days that do not exist."""
+    parts = r"^(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)$"
+    return F.when(text.rlike(parts), F.regexp_replace(text, parts, "$1-$3-$4").try_cast("date"))
+
+
 def _as_date(text: str | None) -> tuple[bool, dt.date | None]:
     """``(has_date, date)``; a literal that is no calendar date scopes to no rows."""
     if text is None:
@@ -115,6 +147,24 @@ def json_rows_sql(text: str, query_id: int, day: dt.date | None, location: str |
     )
 
 
+def shared_rows_sql(text: str, scopes: str, tables: dict[str, tuple[str, DataFrame]], columns: dict[str, str]) -> str:
+    """All statements of one shared text as one query: each row of view ``scopes`` joined to its own result rows.
+
+    ``tables`` maps the names the text may read to a view of the whole table, of which
+    the text sees the rows where ``columns`` equal those of its scope.
+    """
+    scoped = []
+    for name, (view, df) in tables.items():
+        same = [f"{column} = stored_scope.{wanted}" for column, wanted in columns.items() if column in df.columns]
+        scoped.append(f"`{name}` AS (SELECT * FROM {view} WHERE {' AND '.join(same) or 'true'})")
+    return (
+        "SELECT stored_scope._scope_query AS query_id, stored_scope._scope_date AS scope_date, "
+        "stored_scope._scope_location AS scope_location, stored_rows.row_json, CAST(NULL AS STRING) AS error "
+        f"FROM {scopes} stored_scope, LATERAL (SELECT to_json(struct(*)) AS row_json "
+        f"FROM (WITH {', '.join(scoped)}\n{text}\n) stored_query) stored_rows"
+    )
+
+
 def _write_batch(frames: list[tuple[int, DataFrame]], out: str, errors: dict[int, str]) -> None:
     union = frames[0][1]
     for _, df in frames[1:]:
@@ -132,6 +182,33 @@ def _write_batch(frames: list[tuple[int, DataFrame]], out: str, errors: dict[int
             errors[query_id] = error_text(exc)
 
 
+def _run_shared(
+    spark: SparkSession, scopes: DataFrame, known: dict[str, DataFrame], results: str, columns: dict[str, str]
+) -> list[str]:
+    """Write the result rows of statements that share a text; return the texts that ran without an error."""
+    prefix, done = f"stored_{uuid.uuid4().hex}", []
+    views = {name: (f"{prefix}_{i}", df) for i, (name, df) in enumerate(known.items())}
+    marks = {"_scope_date": _DATE_MARK, "_scope_location": _LOCATION_MARK}
+    try:
+        for view, df in views.values():
+            df.createOrReplaceTempView(view)
+        for r in scopes.where(F.col("shared").isNotNull()).groupBy("shared").count().where("count > 1").toLocalIterator():
+            asked = scopes.where(F.col("shared") == r["shared"]).select(
+                F.col("query_id").alias("_scope_query"), "scope_date", "date_text", "location"
+            )
+            asked.toDF("_scope_query", "_scope_date", "_scope_text", "_scope_location").createOrReplaceTempView(f"{prefix}_scopes")
+            used = {column: wanted for column, wanted in columns.items() if marks[wanted] in r["shared"]}
+            try:
+                spark.sql(shared_rows_sql(r["shared"], f"{prefix}_scopes", views, used)).write.mode("append").parquet(results)
+                done.append(r["shared"])
+            except Exception:
+                continue  # its statements are run one by one
+    finally:
+        for view in [*(view for view, _ in views.values()), f"{prefix}_scopes"]:
+            spark.catalog.dropTempView(view)
+    return done
+
+
 def run_scoped_queries(
     spark: SparkSession,
     log: DataFrame,
@@ -152,6 +229,31 @@ def run_scoped_queries(
     results, statements = f"{out}/results", f"{out}/statements"
     spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results)
     spark.createDataFrame([], STATEMENT_SCHEMA).write.mode("overwrite").parquet(statements)
+
+    missing = F.array_sort(F.array_except("tables", F.array(*(F.lit(name) for name in known)).cast("array<string>")))
+    error = F.when(F.col("statement_text").isNull(), "statement is NULL").when(
+        F.size(missing) > 0, F.concat(F.lit("table or view not found: "), F.array_join(missing, ", "))
+    )
+    day = calendar_date(F.col("date_text"))
+    shared = F.when(
+        error.isNull() & F.col("query_id").isNotNull() & (F.col("date_text").isNull() | day.isNotNull())
+        & F.coalesce("date_text", "location").isNotNull(),
+        shared_text(F.col("statement_text"), F.col("date_text"), F.col("location")),
+    )
+    statement_scopes(log).select("*", day.alias("scope_date"), error.alias("error"), shared.alias("shared")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/scopes")
+    scopes = spark.read.parquet(f"{out}/scopes")
+    outcome = scopes.select("query_id", "scope_date", F.col("location").alias("scope_location"), "error", "shared")
+    failed_early = outcome.where(F.col("error").isNotNull()).drop("shared")
+    failed_early.withColumn("row_json", F.lit(None).cast("string")).select(RESULT_SCHEMA.names).write.mode("append").parquet(results)
+    failed_early.write.mode("append").parquet(statements)
+
+    done = _run_shared(spark, scopes, known, results, {date_column: "_scope_date", location_column: "_scope_location"})
+    together = F.coalesce(F.col("shared").isin(done), F.lit(False))
+    outcome.where(together).drop("shared").write.mode("append").parquet(statements)
+    single = scopes.where(F.col("error").isNull() & ~together)
+
     outcomes: list[tuple] = []
     errors: dict[int, str] = {}
     pending: list[tuple[int, DataFrame]] = []
@@ -172,27 +274,21 @@ def run_scoped_queries(
 
     # Statements name the tables themselves, so their views are replaced for each scope and put back at the end.
     before = {name: spark.table(name) for name in known if spark.catalog.tableExists(name)}
-    ordered = statement_scopes(log).orderBy("date_text", "location", "query_id")
+    ordered = single.select("query_id", "statement_text", "date_text", "location").orderBy("date_text", "location", "query_id")
     try:
         for r in ordered.toLocalIterator(prefetchPartitions=True):
             query_id, text = r["query_id"], r["statement_text"]
             day = _as_date(r["date_text"])[1]
             outcomes.append((query_id, day, r["location"]))
-            missing = sorted(set(r["tables"]) - set(known))
-            if text is None:
-                errors[query_id] = "statement is NULL"
-            elif missing:
-                errors[query_id] = f"table or view not found: {', '.join(missing)}"
-            else:
-                if scope != (r["date_text"], r["location"]):
-                    scope = (r["date_text"], r["location"])
-                    for name, df in known.items():
-                        scoped = scope_table(df, r["date_text"], r["location"], date_column, location_column)
-                        scoped.createOrReplaceTempView(name)
-                try:
-                    pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
-                except Exception as exc:
-                    errors[query_id] = error_text(exc)
+            if scope != (r["date_text"], r["location"]):
+                scope = (r["date_text"], r["location"])
+                for name, df in known.items():
+                    scoped = scope_table(df, r["date_text"], r["location"], date_column, location_column)
+                    scoped.createOrReplaceTempView(name)
+            try:
+                pending.append((query_id, spark.sql(json_rows_sql(text, query_id, day, r["location"]))))
+            except Exception as exc:
+                errors[query_id] = error_text(exc)
             if len(pending) >= batch or len(outcomes) >= 16 * batch:
                 flush()
         flush()

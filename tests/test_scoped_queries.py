@@ -116,3 +116,34 @@ def test_views_of_the_session_are_left_as_they_were(spark, tiny):
     spark.catalog.dropTempView("ledger_entries")
     scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, scratch_path(spark, "views"))
     assert not spark.catalog.tableExists("ledger_entries")
+
+
+def test_statements_of_one_text_are_planned_once_and_return_the_same_rows(spark, tiny, monkeypatch):
+    ledger = spark.read.parquet(f"{tiny}/ledger_entries.parquet")
+    scopes = ledger.where("business_group_location IS NOT NULL").select("business_date", "business_group_location").distinct()
+    # Made-up statements: what follows WHERE, a comment, a second literal or a missing column must not mix up the rows.
+    texts = [
+        "SELECT * FROM ledger_entries WHERE business_date = '{0}' AND business_group_location = '{1}' /* {2} */;",
+        "select entry_id, entry_id from ledger_entries where business_date = '{0}' or entry_id < 5 -- no. {2}",
+        "SELECT status FROM ledger_entries WHERE business_group_location='{1}' GROUP BY status",
+        "SELECT entry_id FROM ledger_entries WHERE entry_id < 30 -- business_date = '{0}'",
+        "SELECT business_date = '{0}' FROM ledger_entries WHERE business_group_location = '{1}'",
+        "SELECT query_id FROM ledger_entries WHERE business_date = '{0}'",
+        "SELECT entry_id FROM ledger_entries WHERE business_date = '{0}' AND status <> 'VOID'",
+    ]
+    asked = [text.format(*scope, i) for text in texts for i, scope in enumerate(scopes.orderBy("business_date", "business_group_location").limit(6).collect())]
+    log = spark.createDataFrame(list(enumerate(asked)), "query_id bigint, statement_text string")
+    planned = []
+    plan_one = scoped.json_rows_sql
+    monkeypatch.setattr(scoped, "json_rows_sql", lambda text, *scope: planned.append(text) or plan_one(text, *scope))
+
+    def run():
+        planned.clear()
+        frames = scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, tempfile.mkdtemp(prefix="scoped-test-", dir="/tmp"))
+        return [Counter(tuple(r)[:4] for r in df.where("error IS NULL").collect()) for df in frames], len(planned)
+
+    together, few = run()
+    monkeypatch.setattr(scoped, "shared_text", lambda *columns: F.lit(None).cast("string"))
+    alone, many = run()
+    assert together == alone and together[0]
+    assert many == len(asked) and few == many - 3 * 6
