@@ -10,10 +10,12 @@ Statements are SQL text, so Spark plans them on the driver. The work is kept
 off the driver otherwise:
 
 * scopes and table references are computed by Spark over the whole log;
-* a statement that names a table outside the given set fails without being
-  planned or sent to the driver;
+* a command, or a statement that names a table outside the given set, fails without
+  being planned or sent to the driver;
 * plain statements that differ only in comments and in the date and location they
   ask for are planned once, as a lateral join of their scopes to the statement;
+* those of them that also ask for the same date and location have the same result
+  rows, which are found and stored once, as one answer, whoever asked and how often;
 * the others reach the driver one partition at a time, sorted by scope, so the
   scoped views are registered once per scope;
 * they are executed in batches, a union of up to ``batch``
@@ -23,8 +25,9 @@ off the driver otherwise:
   its statement.
 
 The output table has one row per result row and one row per failed statement
-(``row_json`` NULL, ``error`` set). A side table ``statements`` has the
-outcome of every statement.
+(``row_json`` NULL, ``error`` set); the rows of answers are in a table of their own.
+A side table ``statements`` has the outcome of every statement, and its answer if it
+has one.
 """
 
 from __future__ import annotations
@@ -55,12 +58,19 @@ STATEMENT_SCHEMA = StructType(
         StructField("scope_date", DateType()),
         StructField("scope_location", StringType()),
         StructField("error", StringType()),
+        StructField("answer", StringType()),
     ]
 )
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """``log`` dealt over all tasks by statement: reading a statement takes longer than moving it, and logs are small files."""
+    return log.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), "query_id")
+
+
 def statement_scopes(log: DataFrame) -> DataFrame:
     """``(query_id, statement_text, date_text, location, tables)`` for every logged statement."""
+    log = spread(log.select("query_id", "statement_text"))
     filters = query_partition_filters(log)
     tables = references(log).groupBy("query_id").agg(F.collect_set(F.lower("table_name")).alias("tables"))
     return (
@@ -100,6 +110,16 @@ def shared_text(text: Column, date_text: Column, location: Column) -> Column:
     return F.when(asks & head.rlike(r"(?i)\swhere\s") & bare.rlike(_PLAIN) & ~bare.rlike(r"--|/\*"), bare)
 
 
+# Statements that begin so change something and return no rows; they cannot be subqueries.
+_COMMANDS = r"(?i)^(alter|create|delete|drop|insert|merge|truncate|update)\s"
+
+
+def command(text: Column) -> Column:
+    """The first word of a statement that is a command, after its comments; NULL for others."""
+    bare = F.btrim(F.regexp_replace(text, _COMMENT, "$1 "), F.lit(" \t\r\n"))
+    return F.nullif(F.upper(F.regexp_extract(bare, _COMMANDS, 1)), F.lit(""))
+
+
 def calendar_date(text: Column) -> Column:
     """The date of ``2026-08-02`` or ``20260802``; NULL for other texts and for days that do not exist."""
     parts = r"^(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)$"
@@ -148,7 +168,7 @@ def json_rows_sql(text: str, query_id: int, day: dt.date | None, location: str |
 
 
 def shared_rows_sql(text: str, scopes: str, tables: dict[str, tuple[str, DataFrame]], columns: dict[str, str]) -> str:
-    """All statements of one shared text as one query: each row of view ``scopes`` joined to its own result rows.
+    """All answers of one shared text as one query: each row of view ``scopes`` joined to its own result rows.
 
     ``tables`` maps the names the text may read to a view of the whole table, of which
     the text sees the rows where ``columns`` equal those of its scope.
@@ -158,8 +178,7 @@ def shared_rows_sql(text: str, scopes: str, tables: dict[str, tuple[str, DataFra
         same = [f"{column} = stored_scope.{wanted}" for column, wanted in columns.items() if column in df.columns]
         scoped.append(f"`{name}` AS (SELECT * FROM {view} WHERE {' AND '.join(same) or 'true'})")
     return (
-        "SELECT stored_scope._scope_query AS query_id, stored_scope._scope_date AS scope_date, "
-        "stored_scope._scope_location AS scope_location, stored_rows.row_json, CAST(NULL AS STRING) AS error "
+        "SELECT stored_scope._scope_answer AS answer, stored_rows.row_json "
         f"FROM {scopes} stored_scope, LATERAL (SELECT to_json(struct(*)) AS row_json "
         f"FROM (WITH {', '.join(scoped)}\n{text}\n) stored_query) stored_rows"
     )
@@ -183,9 +202,9 @@ def _write_batch(frames: list[tuple[int, DataFrame]], out: str, errors: dict[int
 
 
 def _run_shared(
-    spark: SparkSession, scopes: DataFrame, known: dict[str, DataFrame], results: str, columns: dict[str, str]
+    spark: SparkSession, scopes: DataFrame, known: dict[str, DataFrame], answers: str, columns: dict[str, str]
 ) -> list[str]:
-    """Write the result rows of statements that share a text; return the texts that ran without an error."""
+    """Write the result rows of each answer to statements that share a text; return the texts that ran without an error."""
     prefix, done = f"stored_{uuid.uuid4().hex}", []
     views = {name: (f"{prefix}_{i}", df) for i, (name, df) in enumerate(known.items())}
     marks = {"_scope_date": _DATE_MARK, "_scope_location": _LOCATION_MARK}
@@ -194,12 +213,12 @@ def _run_shared(
             df.createOrReplaceTempView(view)
         for r in scopes.where(F.col("shared").isNotNull()).groupBy("shared").count().where("count > 1").toLocalIterator():
             asked = scopes.where(F.col("shared") == r["shared"]).select(
-                F.col("query_id").alias("_scope_query"), "scope_date", "date_text", "location"
-            )
-            asked.toDF("_scope_query", "_scope_date", "_scope_text", "_scope_location").createOrReplaceTempView(f"{prefix}_scopes")
+                "answer", "scope_date", "date_text", "location"
+            ).distinct()
+            asked.toDF("_scope_answer", "_scope_date", "_scope_text", "_scope_location").createOrReplaceTempView(f"{prefix}_scopes")
             used = {column: wanted for column, wanted in columns.items() if marks[wanted] in r["shared"]}
             try:
-                spark.sql(shared_rows_sql(r["shared"], f"{prefix}_scopes", views, used)).write.mode("append").parquet(results)
+                spark.sql(shared_rows_sql(r["shared"], f"{prefix}_scopes", views, used)).write.mode("append").parquet(answers)
                 done.append(r["shared"])
             except Exception:
                 continue  # its statements are run one by one
@@ -217,39 +236,42 @@ def run_scoped_queries(
     date_column: str = "business_date",
     location_column: str = "business_group_location",
     batch: int = 128,
+    repeat: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Run every statement of ``log`` over its scoped ``tables``; write and return ``(results, statements)``.
 
     ``tables`` maps the names statements may read to their DataFrames. Results
-    go to ``<out>/results``, statement outcomes to ``<out>/statements``. The
-    driver holds at most one batch of statements: their outcomes are appended
+    go to ``<out>/results`` and ``<out>/answers``, statement outcomes to ``<out>/statements``.
+    The returned results repeat an answer for each of its statements; with ``repeat=False``
+    they have it once, under its ``answer`` instead of a ``query_id``. The driver holds at most one batch of statements: their outcomes are appended
     to the two tables whenever a batch is written.
     """
     known = {name.lower(): df for name, df in tables.items()}
-    results, statements = f"{out}/results", f"{out}/statements"
+    results, answers, statements = f"{out}/results", f"{out}/answers", f"{out}/statements"
     spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results)
+    spark.createDataFrame([], "answer string, row_json string").write.mode("overwrite").parquet(answers)
     spark.createDataFrame([], STATEMENT_SCHEMA).write.mode("overwrite").parquet(statements)
 
     missing = F.array_sort(F.array_except("tables", F.array(*(F.lit(name) for name in known)).cast("array<string>")))
     error = F.when(F.col("statement_text").isNull(), "statement is NULL").when(
         F.size(missing) > 0, F.concat(F.lit("table or view not found: "), F.array_join(missing, ", "))
-    )
+    ).otherwise(F.concat(F.lit("not a query: "), command(F.col("statement_text"))))
     day = calendar_date(F.col("date_text"))
     shared = F.when(
         error.isNull() & F.col("query_id").isNotNull() & (F.col("date_text").isNull() | day.isNotNull())
         & F.coalesce("date_text", "location").isNotNull(),
         shared_text(F.col("statement_text"), F.col("date_text"), F.col("location")),
     )
-    statement_scopes(log).select("*", day.alias("scope_date"), error.alias("error"), shared.alias("shared")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/scopes")
+    answer = F.when(F.col("shared").isNotNull(), F.md5(F.to_json(F.struct("shared", "date_text", "location"))))
+    asked = statement_scopes(log).select("*", day.alias("scope_date"), error.alias("error"), shared.alias("shared"))
+    asked.withColumn("answer", answer).write.mode("overwrite").parquet(f"{out}/scopes")
     scopes = spark.read.parquet(f"{out}/scopes")
-    outcome = scopes.select("query_id", "scope_date", F.col("location").alias("scope_location"), "error", "shared")
+    outcome = scopes.select("query_id", "scope_date", F.col("location").alias("scope_location"), "error", "answer", "shared")
     failed_early = outcome.where(F.col("error").isNotNull()).drop("shared")
     failed_early.withColumn("row_json", F.lit(None).cast("string")).select(RESULT_SCHEMA.names).write.mode("append").parquet(results)
     failed_early.write.mode("append").parquet(statements)
 
-    done = _run_shared(spark, scopes, known, results, {date_column: "_scope_date", location_column: "_scope_location"})
+    done = _run_shared(spark, scopes, known, answers, {date_column: "_scope_date", location_column: "_scope_location"})
     together = F.coalesce(F.col("shared").isin(done), F.lit(False))
     outcome.where(together).drop("shared").write.mode("append").parquet(statements)
     single = scopes.where(F.col("error").isNull() & ~together)
@@ -267,7 +289,7 @@ def run_scoped_queries(
         if failed:
             spark.createDataFrame(failed, RESULT_SCHEMA).write.mode("append").parquet(results)
         if outcomes:
-            rows = [(qid, day, loc, errors.get(qid)) for qid, day, loc in outcomes]
+            rows = [(qid, day, loc, errors.get(qid), None) for qid, day, loc in outcomes]
             spark.createDataFrame(rows, STATEMENT_SCHEMA).write.mode("append").parquet(statements)
         outcomes.clear()
         errors.clear()
@@ -297,7 +319,10 @@ def run_scoped_queries(
             spark.catalog.dropTempView(name)
             if name in before:
                 before[name].createOrReplaceTempView(name)
-    return spark.read.parquet(results), spark.read.parquet(statements)
+    own, common, outcome = spark.read.parquet(results), spark.read.parquet(answers), spark.read.parquet(statements)
+    if repeat:
+        common = outcome.where(F.col("answer").isNotNull()).join(common, "answer").select(RESULT_SCHEMA.names)
+    return own.unionByName(common, allowMissingColumns=True), outcome
 
 
 def statement_outcome_summary(log: DataFrame, statements: DataFrame, results: DataFrame) -> DataFrame:
@@ -306,11 +331,18 @@ def statement_outcome_summary(log: DataFrame, statements: DataFrame, results: Da
     ``statements`` and ``results`` are the two outputs of ``run_scoped_queries``.
     Result rows are counted per statement first (partial aggregation, so a
     statement with a huge result costs one row per task), then joined to the
-    statement's user and tables. A statement reading no recognised table is
-    counted under table ``(none)``.
+    statement's user and tables. Results that are not repeated are counted once
+    for all statements with the same answer. A statement reading no recognised
+    table is counted under table ``(none)``.
     """
-    rows = results.where(F.col("error").isNull()).groupBy("query_id").agg(F.count(F.lit(1)).alias("result_rows"))
-    tables = references(log).select("query_id", F.lower("table_name").alias("table_name")).distinct()
+    rows = results.where(F.col("error").isNull())
+    if "answer" in results.columns:
+        counted = rows.groupBy("query_id", "answer").agg(F.count(F.lit(1)).alias("result_rows"))
+        answered = statements.select("query_id", "answer").join(counted.drop("query_id"), "answer")
+        rows = counted.where(F.col("answer").isNull()).unionByName(answered).groupBy("query_id").agg(F.sum("result_rows").alias("result_rows"))
+    else:
+        rows = rows.groupBy("query_id").agg(F.count(F.lit(1)).alias("result_rows"))
+    tables = references(spread(log.select("query_id", "statement_text"))).select("query_id", F.lower("table_name").alias("table_name")).distinct()
     per_statement = (
         statements.select("query_id", "error")
         .join(log.select("query_id", "user_name"), "query_id", "left")
