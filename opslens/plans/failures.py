@@ -40,6 +40,8 @@ LABELLED_STATES = FAILED_STATES + ["SUCCEEDED"]
 CATEGORIES = ["job_id", "config_name", "node_type", "spot_text", "start_hour_text"]
 DEFAULT_TEST_DAYS = 30
 REG_PARAM_GRID = [0.01, 0.1, 1.0, 10.0]
+#: A task learns from up to so many runs; with fewer runs in all there is one task for each core.
+RUNS_PER_TASK = 500_000
 
 
 def run_features(timeline: DataFrame, specs: DataFrame) -> DataFrame:
@@ -81,15 +83,14 @@ def with_split(
 
 def feature_pipeline() -> Pipeline:
     """Category indexes, one-hot vectors and the assembled ``features`` column."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORIES
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORIES, outputCols=[f"{c}_idx" for c in CATEGORIES], handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + ["log_workers"], outputCol="features")
-    return Pipeline(stages=[*indexers, encoder, assembler])
+    return Pipeline(stages=[indexer, encoder, assembler])
 
 
 def _regression(reg_param: float) -> LogisticRegression:
@@ -156,14 +157,19 @@ def run_failure_classifier(
 
     The feature stages are fitted once on the labelled ``train`` runs and the
     feature vectors cached; choosing the strength refits only the regression.
+    Each step of a regression sends one gradient per task, as long as there are
+    jobs, so the vectors lie in few partitions.
     """
-    runs = with_split(run_features(timeline, specs), test_days)
+    known = run_features(timeline, specs).cache()
+    tasks = max(timeline.sparkSession.sparkContext.defaultParallelism, -(-known.count() // RUNS_PER_TASK))
+    runs = with_split(known, test_days)
     train_labelled = runs.where((F.col("split") == "train") & F.col("label").isNotNull())
     features = feature_pipeline().fit(train_labelled)
-    vectors = features.transform(runs).cache()
+    vectors = features.transform(runs).select(*runs.columns, "features").repartition(tasks, "run_id").cache()
     if reg_param is None:
         reg_param = choose_reg_param(vectors, test_days)
     regression = _regression(reg_param).fit(vectors.where((F.col("split") == "train") & F.col("label").isNotNull()))
+    known.unpersist()
     return score_runs(PipelineModel(stages=[regression]), vectors)
 
 

@@ -67,3 +67,15 @@ def test_a_real_signal_is_learned(spark):
     assert report["log_loss"] < 0.8 * report["base_log_loss"]
     risky = out.where((F.col("config_name") == "risky") & (F.col("split") == "test"))
     assert risky.agg(F.avg("failure_probability")).first()[0] == pytest.approx(0.8, abs=0.1)
+
+
+def test_runs_are_learned_from_in_few_partitions(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        timeline, specs = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("run_timeline", "run_specs"))
+        out = failures.run_failure_classifier(timeline, specs, reg_param=1.0)
+        assert out.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
