@@ -10,8 +10,8 @@ Statements are SQL text, so Spark plans them on the driver. The work is kept
 off the driver otherwise:
 
 * scopes and table references are computed by Spark over the whole log;
-* a command, or a statement that names a table outside the given set, fails without
-  being planned or sent to the driver;
+* a statement that names a table outside the given set fails without being
+  planned or sent to the driver, and so does a command if only outcomes are wanted;
 * plain statements that differ only in comments and in the date and location they
   ask for are planned once, as a lateral join of their scopes to the statement;
 * those of them that also ask for the same date and location have the same result
@@ -236,14 +236,15 @@ def run_scoped_queries(
     date_column: str = "business_date",
     location_column: str = "business_group_location",
     batch: int = 128,
-    repeat: bool = True,
+    brief: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Run every statement of ``log`` over its scoped ``tables``; write and return ``(results, statements)``.
 
     ``tables`` maps the names statements may read to their DataFrames. Results
     go to ``<out>/results`` and ``<out>/answers``, statement outcomes to ``<out>/statements``.
-    The returned results repeat an answer for each of its statements; with ``repeat=False``
-    they have it once, under its ``answer`` instead of a ``query_id``. The driver holds at most one batch of statements: their outcomes are appended
+    The returned results repeat an answer for each of its statements. ``brief`` is for
+    callers that count outcomes: results have an answer once, under its ``answer`` instead
+    of a ``query_id``, and commands fail with a short error instead of the parser's. The driver holds at most one batch of statements: their outcomes are appended
     to the two tables whenever a batch is written.
     """
     known = {name.lower(): df for name, df in tables.items()}
@@ -255,7 +256,9 @@ def run_scoped_queries(
     missing = F.array_sort(F.array_except("tables", F.array(*(F.lit(name) for name in known)).cast("array<string>")))
     error = F.when(F.col("statement_text").isNull(), "statement is NULL").when(
         F.size(missing) > 0, F.concat(F.lit("table or view not found: "), F.array_join(missing, ", "))
-    ).otherwise(F.concat(F.lit("not a query: "), command(F.col("statement_text"))))
+    )
+    if brief:
+        error = F.coalesce(error, F.concat(F.lit("not a query: "), command(F.col("statement_text"))))
     day = calendar_date(F.col("date_text"))
     shared = F.when(
         error.isNull() & F.col("query_id").isNotNull() & (F.col("date_text").isNull() | day.isNotNull())
@@ -320,7 +323,7 @@ def run_scoped_queries(
             if name in before:
                 before[name].createOrReplaceTempView(name)
     own, common, outcome = spark.read.parquet(results), spark.read.parquet(answers), spark.read.parquet(statements)
-    if repeat:
+    if not brief:
         common = outcome.where(F.col("answer").isNotNull()).join(common, "answer").select(RESULT_SCHEMA.names)
     return own.unionByName(common, allowMissingColumns=True), outcome
 
@@ -331,7 +334,7 @@ def statement_outcome_summary(log: DataFrame, statements: DataFrame, results: Da
     ``statements`` and ``results`` are the two outputs of ``run_scoped_queries``.
     Result rows are counted per statement first (partial aggregation, so a
     statement with a huge result costs one row per task), then joined to the
-    statement's user and tables. Results that are not repeated are counted once
+    statement's user and tables. Brief results are counted once
     for all statements with the same answer. A statement reading no recognised
     table is counted under table ``(none)``.
     """

@@ -149,22 +149,26 @@ def test_statements_of_one_text_are_planned_once_and_return_the_same_rows(spark,
     assert many == len(asked) and few == many - 3 * 6
 
 
-def test_equal_statements_are_run_once_and_commands_are_not_planned(spark, monkeypatch):
+def test_equal_statements_are_run_once_and_commands_not_planned_for_a_summary(spark, monkeypatch):
     ledger = spark.range(40).selectExpr("id AS entry_id", "date'2026-10-15' + CAST(id % 2 AS int) AS business_date", "'NORTH' AS business_group_location")
     # Made-up log: two users ask for the same two days again and again, and both run a command.
     ask = "SELECT * FROM ledger_entries WHERE business_date = '2026-10-{0}' -- no. {1}"
     log = [(i, "ann" if i % 3 else "bob", ask.format(15 + i % 2, i)) for i in range(30)]
     log += [(30, "ann", "/* nightly */ INSERT INTO ledger_entries SELECT * FROM ledger_entries"), (31, "bob", "drop TABLE ledger_entries")]
     log = spark.createDataFrame(log, "query_id bigint, user_name string, statement_text string")
-    monkeypatch.setattr(scoped, "json_rows_sql", None)  # would fail if a statement were planned by itself
+    planned = []
+    plan_one = scoped.json_rows_sql
+    monkeypatch.setattr(scoped, "json_rows_sql", lambda text, query_id, *scope: planned.append(query_id) or plan_one(text, query_id, *scope))
 
     def run(**how):
         out = tempfile.mkdtemp(prefix="scoped-test-", dir="/tmp")
         results, outcomes = scoped.run_scoped_queries(spark, log, {"ledger_entries": ledger}, out, **how)
         return results, outcomes, Counter(map(tuple, scoped.statement_outcome_summary(log, outcomes, results).collect()))
 
-    results, outcomes, summary = run()
-    stored, _, same = run(repeat=False)
+    stored, outcomes, summary = run(brief=True)
+    assert not planned
+    results, _, same = run()
+    assert sorted(planned) == [30, 31]
     assert results.where("error IS NULL").count() == 30 * 20
     assert stored.where("error IS NULL").count() == 2 * 20
     assert {r["query_id"]: r["error"] for r in outcomes.where("error IS NOT NULL").collect()} == {30: "not a query: INSERT", 31: "not a query: DROP"}
