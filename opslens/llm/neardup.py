@@ -10,10 +10,9 @@ if its exact weighted Jaccard similarity reaches the threshold; linked texts for
 
 Texts made from one template fill large buckets without being near each other, and near
 pairs hide among them. So the texts of large buckets that are not all linked are compared
-exactly, by what is rare in them. Of two texts that reach the threshold, at least one of the
-rarest shingles of the lighter one, a ninth of its weight, is among the rarest fifth of the
-other's. What a template gives to all of them lies outside that ninth unless they are near
-each other, and then they are linked already.
+exactly, by what each has changed against the bucket's centre, the shingles that most of its
+texts have. A text that is not near the centre is near another only if they share about half
+of the other's changes. Texts that changed the same template each in their own way share few.
 
 Equal texts are one node from the start, however many copies there are.
 """
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, LongType, StructField
 
 from opslens.llm.components import contract, written
 from opslens.llm.texts import Texts, mix, slices, with_text_columns, words
@@ -37,6 +36,8 @@ BANDS, ROWS = 16, 4
 LEAST_AGREEMENT = 0.6
 #: All pairs are compared in buckets of up to so many texts.
 SMALL = 8
+#: The centre of a larger bucket is what most of about so many of its texts have.
+VOTERS = 32
 #: Rounding that single precision may add to a share of a text's weight.
 SLACK = 1e-4
 #: Shingles are counted in so many bits of their hash, so the counts have a fixed size.
@@ -177,57 +178,105 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``(bucket, key, n)``: the members of large buckets that are not all linked, and how many the bucket has."""
+    """``(bucket, key, n, root)``: the members of large buckets that are not all linked, how many the bucket has, and their classes."""
     large = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL)
     large = members.join(large, "bucket")
     if roots is None:
-        return large
-    rooted = large.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", F.coalesce("root", "key").alias("root"))
+        return large.withColumn("root", F.col("key"))
+    rooted = large.join(roots.withColumnRenamed("node", "key"), "key", "left").select("bucket", "key", "n", F.coalesce("root", "key").alias("root"))
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    return large.join(apart.select("bucket"), "bucket")
+    return rooted.join(apart.select("bucket"), "bucket")
 
 
-def rarest(texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """``(key, weight, shingle, own)``: the rarest shingles of each text, by how many of ``texts`` have them.
+def centres(large: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``(bucket, centre)``: the shingles, with their weights, that most texts of a bucket have.
 
-    A pair that reaches the threshold has one of them in common, which is marked as ``own`` in the lighter text.
+    About ``VOTERS`` texts of each bucket decide. No link depends on it: a centre that fits
+    badly only makes more pairs to compare.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((idf, shingle_counts(texts)[:-1]))
-    shares = threshold - SLACK, 2 * threshold / (1 + threshold) - SLACK  # of a text's weight that it shares with an equal or lighter one, or a heavier one
+    sent = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def compute(some: Texts) -> list[pa.Array]:
+        both = [weigh(own, sent.value) for own in shingles(some)]
+        return [pa.array([d.view(np.int64) for d, _ in both], pa.list_(pa.int64())), pa.array([w for _, w in both], pa.list_(pa.float32()))]
+
+    voters = large.where(F.pmod(F.xxhash64("key", "bucket"), "n") < VOTERS).select("bucket", "key")
+    fields = [StructField("shingle", ArrayType(LongType())), StructField("weight", ArrayType(FloatType()))]
+    weighed = with_text_columns(texts.join(voters.select("key").distinct(), "key"), fields, compute)
+    votes = voters.join(weighed, "key").select("bucket", F.explode(F.arrays_zip("shingle", "weight")).alias("of")).groupBy("bucket", "of.shingle")
+    votes = votes.agg(F.count(F.lit(1)).alias("votes"), F.median("of.weight").cast("float").alias("weight"))
+    most = votes.join(voters.groupBy("bucket").agg(F.count(F.lit(1)).alias("voters")), "bucket").where("2 * votes > voters")
+    return most.groupBy("bucket").agg(F.collect_list(F.struct("shingle", "weight")).alias("centre"))
+
+
+def changes(large: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """What each text of a bucket has more or less of than the bucket's centre, those that few texts share first.
+
+    ``rests`` holds the weight of each change and all after it. ``excess`` is the weight of all
+    changes less the text's part of what two near texts may differ in, and ``slack`` its rounding.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast((idf, shingle_counts(texts)))
+    differing = (1 - threshold) / (1 + threshold)  # of the weight of both texts of a pair at the threshold
 
     def compute(some: Texts) -> list[pa.Array]:
         idf, counts = sent.value
-        found, weights, owns = [], [], []
-        for own in shingles(some):
+        centre = some.batch.column("centre")
+        bounds, of_centre = centre.offsets.to_numpy(), centre.values
+        centre_shingles, centre_weights = of_centre.field("shingle").to_numpy().view(np.uint64), of_centre.field("weight").to_numpy()
+        excess, slack, changed, rests = [], [], [], []
+        for own, a, b in zip(shingles(some), bounds[:-1], bounds[1:], strict=True):
             distinct, weight = weigh(own, idf)
-            order = np.lexsort((distinct, counts[_bucket(distinct)]))
+            every, at = np.unique(np.concatenate([distinct, centre_shingles[a:b]]), return_inverse=True)
+            change = np.zeros(len(every))
+            change[at[: len(distinct)]] = weight
+            change[at[len(distinct) :]] -= centre_weights[a:b]
+            every, change = every[change != 0], change[change != 0]
+            having = counts[_bucket(every)]
+            order = np.lexsort((every, np.where(change > 0, having, counts[-1] - having)))
+            every, change = every[order], change[order]
             total = float(weight.sum(dtype=np.float64))
-            left = total - np.cumsum(weight[order], dtype=np.float64)  # the weight after each shingle
-            upto = [min(len(order), int(np.count_nonzero(left >= share * total)) + 1) for share in shares]
-            found.append(distinct[order[: upto[0]]].view(np.int64))
-            weights.append(total)
-            owns.append(upto[1])
-        return [pa.array(weights), pa.array(owns, pa.int32()), pa.array(found, pa.list_(pa.int64()))]
+            excess.append(float(np.abs(change).sum()) - differing * total)
+            slack.append(SLACK * total)
+            changed.append(np.where(change > 0, every, ~every).view(np.int64))
+            rests.append(np.cumsum(np.abs(change)[::-1])[::-1].astype(np.float32))
+        return [pa.array(excess, pa.float64()), pa.array(slack, pa.float64()), pa.array(changed, pa.list_(pa.int64())), pa.array(rests, pa.list_(pa.float32()))]
 
-    fields = [StructField("weight", DoubleType()), StructField("owns", IntegerType()), StructField("shingles", ArrayType(LongType()))]
-    found = with_text_columns(texts, fields, compute).select("key", "weight", "owns", F.posexplode("shingles").alias("place", "shingle"))
-    return found.select("key", "weight", "shingle", (F.col("place") < F.col("owns")).alias("own"))
+    fields = [StructField("excess", DoubleType()), StructField("slack", DoubleType()), StructField("changes", ArrayType(LongType())), StructField("rests", ArrayType(FloatType()))]
+    both = large.join(centres(large, texts, idf), "bucket", "left").join(texts, "key")
+    return with_text_columns(both, fields, compute).drop("centre", "n")
 
 
-def hidden_pairs(rare: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``(a, b)`` for texts of different classes that share a shingle as near pairs do.
+def hidden_pairs(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` of texts of one bucket but different classes that may be near: with the bucket's innermost text, and others.
 
-    A shingle that many texts of one class share does not pair them with each other: each
-    pair has a text outside the shingle's largest class.
+    Two texts are near if the weight of the changes they share reaches half the sum of their
+    excesses. So a text is near the innermost one, which has the least excess, if it is near
+    any text without a change in common. All others share a change among those that few have.
+    A change that many texts of one class share does not pair them with each other: each pair
+    has a text outside the change's largest class.
     """
-    rare = rare.withColumn("root", F.col("key")) if roots is None else rare.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    sizes = rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
-    shared = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("own").alias("any"))
-    entries = written(rare.join(shared.where("classes > 1 and any").select("shingle", "largest"), "shingle").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "rare")
-    side = lambda name, which: entries.where(which).select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "weight", "root")))
-    both = side("a", "own and outside").join(side("b", "true"), "shingle").union(side("a", "own and not outside").join(side("b", "outside"), "shingle"))
-    both = both.where("a_root <> b_root and (a_weight < b_weight or a_weight = b_weight and a_key < b_key)")
-    return both.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
+    inner = changed.groupBy("bucket").agg(F.min(F.struct("excess", "key", "root", "slack")).alias("inner"))
+    changed = changed.join(inner, "bucket").withColumn("slack", F.col("slack") + F.col("inner.slack"))
+    reach = F.col("excess") + F.col("inner.excess")
+    around = changed.where((reach <= F.col("slack")) & (F.col("root") != F.col("inner.root")))
+    around = around.select(F.least("key", "inner.key").alias("a"), F.greatest("key", "inner.key").alias("b")).distinct()
+
+    # the weight that a text shares at least with one of greater excess, and with any other
+    greater = (F.col("excess") + F.greatest("excess", -F.col("inner.excess"))) / 2 - F.col("slack")
+    linked = reach < -F.col("slack")
+    needed = changed.select(
+        "bucket", "key", "excess", F.when(linked, F.col("inner.root")).otherwise(F.col("root")).alias("root"), greater.alias("greater"),
+        F.when(linked, greater).otherwise(reach / 2 - F.col("slack")).alias("any"), F.explode(F.arrays_zip("changes", "rests")).alias("of"),
+    )
+    rare = needed.where("of.rests >= any").select("key", "excess", "root", F.xxhash64("bucket", "of.changes").alias("change"), F.expr("of.rests >= greater").alias("own"))
+
+    sizes = rare.groupBy("change", "root").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
+    shared = sizes.groupBy("change").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("own").alias("any"))
+    entries = written(rare.join(shared.where("classes > 1 and any").select("change", "largest"), "change").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "rare")
+    side = lambda name, which: entries.where(which).select("change", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "excess", "root")))
+    both = side("a", "own and outside").join(side("b", "true"), "change").union(side("a", "own and not outside").join(side("b", "outside"), "change"))
+    both = both.where("a_root <> b_root and (a_excess < b_excess or a_excess = b_excess and a_key < b_key)")
+    return around, both.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -296,10 +345,11 @@ def _grouped(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     left = _between(pairs.join(likeliest, ["a", "b"], "left_anti"), roots)
     roots = contract(confirmed(left, texts, idf, threshold), roots)
 
-    apart = written(unsettled(members, roots).select("key").distinct(), "members", narrow=True)
+    apart = written(unsettled(members, roots), "members", narrow=True)
     if not apart.isEmpty():
-        texts = texts_of(apart)
-        found = written(_agreeing(hidden_pairs(rarest(texts, idf, threshold), roots), nodes), "pairs", narrow=True)
+        texts = texts_of(apart.select("key"))
+        around, others = hidden_pairs(written(changes(apart, texts, idf, threshold), "changes"))
+        found = written(around.union(_agreeing(others, nodes).select("a", "b")).distinct(), "pairs", narrow=True)
         roots = contract(confirmed(found, texts, idf, threshold), roots)
 
     classes = nodes.select("key", "doc_id", F.col("key").alias("root"))

@@ -51,6 +51,25 @@ def test_near_pairs_are_found_among_thousands_of_texts_from_one_template(spark):
     assert found == {k: pairs.get(k, k) for k in range(len(texts))}
 
 
+def test_texts_around_a_common_one_are_not_compared_in_all_pairs(spark, monkeypatch):
+    made_up = random.Random(13)
+    common = [f"w{made_up.randrange(10**9)}" for _ in range(150)]
+
+    def changed(words, *places):
+        return [f"w{made_up.randrange(10**9)}" if k in places else w for k, w in enumerate(words)]
+
+    texts = [common] + [changed(common, *made_up.sample(range(5, 145, 10), 2)) for _ in range(200)]  # near the common text
+    texts += [changed(common, *made_up.sample(range(5, 145, 10), 4)) for _ in range(800)]  # not near it, and about 0.6 to each other
+    pairs = {1001 + k: 201 + k * 30 for k in range(25)}
+    texts += [changed(texts[k], 0) for k in pairs.values()]
+    compared, confirmed = [], neardup.confirmed
+    monkeypatch.setattr(neardup, "confirmed", lambda found, *rest: compared.append(found.count()) or confirmed(found, *rest))
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs.repartition(8)).collect()}
+    assert found == {k: 0 if k <= 200 else pairs.get(k, k) for k in range(len(texts))}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(1)
     agreed, wanted = [], []
