@@ -29,6 +29,19 @@ def test_range_join_equals_all_pairs(spark):
     assert Counter(map(tuple, found)) == Counter((k, v) for k, own in expected.items() for _, v in own)
 
 
+def test_the_intervals_of_a_point_follow_each_other(spark):
+    windows = spark.range(60).selectExpr("id k", "timestamp'2026-03-01 10:00:00' a", "timestamp'2026-03-01 10:30:00' b")
+    points = spark.range(70).selectExpr("timestamp'2026-03-01 10:10:00' p", "id v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        found = [r["v"] for r in intervals.range_join_by_bins(windows, points, "a", "b", "p").select("v", "k").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 60 * 70
+    assert sum(x != y for x, y in zip(found, found[1:], strict=False)) == 69
+
+
 def test_totals_equal_sums_over_pairs(spark):
     (windows, points), expected, ends = _made_up(spark)
     found = intervals.totals_within(windows, points.withColumn("n", F.lit(1)), "k", "a", "b", "p", ["n", "v"])
