@@ -189,7 +189,7 @@ def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def centres(large: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``(bucket, centre)``: the shingles, with their weights, that most texts of a bucket have.
+    """``(bucket, centre)``: the shingles that most texts of a bucket have, with the weight that they have most often.
 
     About ``VOTERS`` texts of each bucket decide. No link depends on it: a centre that fits
     badly only makes more pairs to compare.
@@ -203,8 +203,11 @@ def centres(large: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     voters = large.where(F.pmod(F.xxhash64("key", "bucket"), "n") < VOTERS).select("bucket", "key")
     fields = [StructField("shingle", ArrayType(LongType())), StructField("weight", ArrayType(FloatType()))]
     weighed = with_text_columns(texts.join(voters.select("key").distinct(), "key"), fields, compute)
-    votes = voters.join(weighed, "key").select("bucket", F.explode(F.arrays_zip("shingle", "weight")).alias("of")).groupBy("bucket", "of.shingle")
-    votes = votes.agg(F.count(F.lit(1)).alias("votes"), F.median("of.weight").cast("float").alias("weight"))
+    votes = voters.join(weighed, "key").select("bucket", F.explode(F.arrays_zip("shingle", "weight")).alias("of")).select("bucket", "of.*")
+    # few votes of a shingle meet before they are dealt out, so they are counted only after that, in plain numbers
+    votes = votes.repartition("bucket", "shingle").groupBy("bucket", "shingle", "weight").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.max_by("weight", F.col("n") + F.col("weight") / 100)  # of equally frequent weights the largest
+    votes = votes.groupBy("bucket", "shingle").agg(F.sum("n").alias("votes"), usual.alias("weight")).where("votes > 1")
     most = votes.join(voters.groupBy("bucket").agg(F.count(F.lit(1)).alias("voters")), "bucket").where("2 * votes > voters")
     return most.groupBy("bucket").agg(F.collect_list(F.struct("shingle", "weight")).alias("centre"))
 

@@ -51,6 +51,15 @@ def test_near_pairs_are_found_among_thousands_of_texts_from_one_template(spark):
     assert found == {k: pairs.get(k, k) for k in range(len(texts))}
 
 
+def test_a_centre_has_the_weight_that_its_texts_have_most_often(spark):
+    repeats = [1, 1, 1, 1, 2, 2, 3, 3, 3]  # five words once have one shingle, repeated ones also the four that begin within them
+    texts = spark.createDataFrame([(k, " ".join(["a b c d e"] * n)) for k, n in enumerate(repeats)], "key long, text string")
+    large = texts.select(F.lit(7).alias("bucket"), "key", F.lit(len(repeats)).alias("n"))
+    (found,) = neardup.centres(large, texts, np.ones(1 << neardup.COUNT_BITS, np.float32)).collect()
+    twice = 1 + np.log(2)
+    assert np.allclose(sorted(of["weight"] for of in found["centre"]), [1, twice, twice, twice, twice])
+
+
 def test_texts_around_a_common_one_are_not_compared_in_all_pairs(spark, monkeypatch):
     made_up = random.Random(13)
     common = [f"w{made_up.randrange(10**9)}" for _ in range(150)]
